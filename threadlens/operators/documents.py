@@ -207,16 +207,11 @@ def resolve_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def document_units(resolved: DataFrame, group: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Token units and the corpus of thread documents.
-
-    Returns (units, corpus): units are (group..., thread, tokens) rows, one per
-    piece or glued segment of a surviving document; corpus has one row per
-    surviving document (a qualifying post with at least one surviving comment
-    and no post marker anywhere in its document).
-    """
+def document_corpus(resolved: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """One row per surviving document: a qualifying post with at least one
+    surviving comment and no post marker anywhere in its document."""
     g = list(group)
-    corpus = (
+    return (
         resolved.groupBy(*g, "thread")
         .agg(
             F.max(F.col("kind") == 2).alias("_has_comment"),
@@ -226,7 +221,17 @@ def document_units(resolved: DataFrame, group: tuple[str, ...] = ()) -> tuple[Da
         .where(F.col("_has_comment") & ~F.col("_marked") & ~F.col("_null"))
         .select(*g, "thread")
     )
-    live = resolved.where(F.col("kept").isNotNull()).join(corpus, g + ["thread"], "left_semi")
+
+
+def document_units(resolved: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """(group..., thread, tokens) rows, one per piece or glued segment.
+
+    Units of every qualifying post are returned; callers keep those of the
+    corpus after counting terms, where a thread is one row per word rather
+    than one row per comment.
+    """
+    g = list(group)
+    live = resolved.where(F.col("kept").isNotNull())
     glued = F.col("closer") | F.col("opener")
     alone = live.where(~glued).select(*g, "thread", tokens_of_clean("kept").alias("tokens"))
     seg_w = Window.partitionBy("thread").orderBy("ord").rowsBetween(
@@ -240,11 +245,11 @@ def document_units(resolved: DataFrame, group: tuple[str, ...] = ()) -> tuple[Da
                 tokens_of_clean(F.array_join(F.transform("_parts", lambda x: x["kept"]), ""))
                 .alias("tokens"))
     )
-    return alone.unionByName(segments), corpus
+    return alone.unionByName(segments)
 
 
 def thread_units(posts: DataFrame, live: DataFrame,
                  group: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Units and corpus of the thread documents of `posts` (already filtered)."""
-    pieces = thread_pieces(posts, live, keep=group)
-    return document_units(resolve_pieces(pieces), group)
+    resolved = resolve_pieces(thread_pieces(posts, live, keep=group))
+    return document_units(resolved, group), document_corpus(resolved, group)

@@ -215,7 +215,7 @@ def trending_words(spark: SparkSession, data_dir: str, k: int = 20, m: int = 5)
     """Per month, the k words whose share of threads rose most since the
     previous calendar month (words in at least m threads)."""
     f = _forum(spark, data_dir)
-    _, corpus = f.thread_units(group=("month",))
+    _, corpus = f.terms(group=("month",))
     n_docs = corpus.groupBy("month").agg(F.count(F.lit(1)).alias("n"))
     words = _monthly(f).select("month", "word", "docs_with_word").distinct()
     share = words.join(n_docs, "month").select(
@@ -274,16 +274,10 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ).crossJoin(F.broadcast(n))
 
 
-def _terms(f: Forum) -> tuple[DataFrame, DataFrame]:
-    units, corpus = f.thread_units()
-    terms = f.stage(tfidf.term_counts(units, "thread"), "terms_all")
-    return terms, f.stage(corpus, "corpus_all")
-
-
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's share of its document's tokens, stop words included, for
     documents of more than 30 tokens."""
-    terms, _ = _terms(_forum(spark, data_dir))
+    terms, _ = _forum(spark, data_dir).terms()
     lengths = (terms.groupBy("thread").agg(F.sum("occurrences").cast("int").alias("words_in_doc"))
                .where(F.col("words_in_doc") > tfidf.MIN_TOKENS))
     return terms.join(lengths, "thread").select(
@@ -293,7 +287,7 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word, the kept documents containing it and its idf (stop words included)."""
-    terms, corpus = _terms(_forum(spark, data_dir))
+    terms, corpus = _forum(spark, data_dir).terms()
     lengths = (terms.groupBy("thread").agg(F.sum("occurrences").alias("n"))
                .where(F.col("n") > tfidf.MIN_TOKENS).select("thread"))
     n_docs = corpus.agg(F.count(F.lit(1)).alias("_n"))

@@ -27,17 +27,16 @@ from threadlens.sources.staging import WorkDir
 class Forum:
     """The two fetch histories of a forum archive.
 
-    `staged()` writes the current post and comment stores once to the shared
-    work folder; every model built from the staged forum reads those tables
-    instead of re-aggregating the histories in each branch of its plan.
+    `staged()` writes the current post and comment stores, and the
+    intermediate tables that several branches read, once each to the shared
+    work folder; models built from the staged forum read those tables instead
+    of recomputing them in each branch of their plan.
     """
 
     post_history: DataFrame
     comment_history: DataFrame
     origin: str = DEFAULT_ORIGIN
     work: WorkDir | None = None
-    _posts: DataFrame | None = None
-    _comments: DataFrame | None = None
     _written: dict = field(default_factory=dict)
 
     @classmethod
@@ -45,24 +44,18 @@ class Forum:
         return cls(tables.read_posts(spark, data_dir), tables.read_comments(spark, data_dir), origin)
 
     def staged(self, work: WorkDir | None = None) -> "Forum":
+        """The same forum, writing its stores and intermediate tables (each
+        once, when first used) to `work` or a fresh work folder."""
         spark = self.post_history.sparkSession
-        work = work or WorkDir(spark, "forum")
-        return Forum(
-            self.post_history, self.comment_history, self.origin, work,
-            work.write(stores.current_posts(self.post_history), "post_store"),
-            work.write(stores.current_comments(self.comment_history), "comment_store"),
-        )
+        return Forum(self.post_history, self.comment_history, self.origin,
+                     work or WorkDir(spark, "forum"))
 
     # current stores -------------------------------------------------------
     def posts(self) -> DataFrame:
-        if self._posts is not None:
-            return self._posts
-        return stores.current_posts(self.post_history)
+        return self.stage(stores.current_posts(self.post_history), "post_store")
 
     def comments(self) -> DataFrame:
-        if self._comments is not None:
-            return self._comments
-        return stores.current_comments(self.comment_history)
+        return self.stage(stores.current_comments(self.comment_history), "comment_store")
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate table once when the forum is staged (later
@@ -91,23 +84,42 @@ class Forum:
     def live_comments(self) -> DataFrame:
         return documents.live_comments(self.base_comments())
 
-    def thread_units(self, group: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """Token units and corpus of thread documents, optionally one corpus
-        per `subreddit` or per `month` of the post's creation."""
+    def resolved_pieces(self, group: Sequence[str] = ()) -> DataFrame:
+        """Thread pieces after cross-piece tag resolution, optionally with a
+        corpus key (`subreddit`, or `month` of the post's creation).
+
+        Written once when the forum is staged: units, segments and the corpus
+        all read it."""
         group = tuple(group)
         posts = self.text_posts(keep=("subreddit", "created_utc")).select(
             "id", "title", "selftext",
             F.col("_subreddit").alias("subreddit"),
             utc_month("_created_utc").alias("month"),
         ).select("id", "title", "selftext", *group)
-        return documents.thread_units(posts, self.live_comments(), group=group)
+        pieces = documents.thread_pieces(posts, self.live_comments(), keep=group)
+        tag = "_".join(group) or "all"
+        return self.stage(documents.resolve_pieces(pieces), f"pieces_{tag}")
 
-    def thread_tfidf(self, group: Sequence[str] = ()) -> DataFrame:
+    def thread_units(self, group: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """Token units and corpus of thread documents (see `resolved_pieces`)."""
+        resolved = self.resolved_pieces(group)
+        group = tuple(group)
+        return (documents.document_units(resolved, group),
+                documents.document_corpus(resolved, group))
+
+    def terms(self, group: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """(term counts of corpus documents, corpus), both written once when staged."""
         group = tuple(group)
         units, corpus = self.thread_units(group)
         tag = "_".join(group) or "all"
-        terms = self.stage(tfidf.term_counts(units, "thread", group), f"terms_{tag}")
         corpus = self.stage(corpus, f"corpus_{tag}")
+        counted = tfidf.term_counts(units, "thread", group)
+        terms = self.stage(counted.join(corpus, [*group, "thread"], "left_semi"), f"terms_{tag}")
+        return terms, corpus
+
+    def thread_tfidf(self, group: Sequence[str] = ()) -> DataFrame:
+        group = tuple(group)
+        terms, corpus = self.terms(group)
         rows = tfidf.tfidf_from_terms(terms, corpus, "thread", group_by=group)
         return rows.withColumnRenamed("thread", "submission_id")
 
