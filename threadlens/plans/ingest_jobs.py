@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas as S
+from threadlens.functions.quantiles import sketched_rank
 from threadlens.functions.time import date_window
 from threadlens.operators import stores
 from threadlens.plans.ingest import ForumStores, IngestStopped, Selection, publish
@@ -152,13 +153,13 @@ def load_comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_by_key(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
     """Apply the post fetches at or after `cutoff` to a store of the earlier ones.
 
-    The default cutoff is the median fetch time. The merged store is written to
+    The default cutoff is the sketched median fetch time. The merged store is written to
     a new version and then made current; the version being read is never
     overwritten. Applying the batch a second time changes nothing.
     """
     history = tables.read_posts(spark, data_dir).where(F.col("name").isNotNull())
     if cutoff is None:
-        cutoff = history.agg(F.percentile_approx("retrieved_on", 0.5)).first()[0]
+        cutoff = sketched_rank(history, "retrieved_on", {"m": 0.5}).first()["m"]
     store = stores.KeyedStore(spark, new_work_dir(spark, "upsert"))
     store.commit(stores.latest_per_key(history.where(F.col("retrieved_on") < cutoff)))
     batch = stores.latest_per_key(history.where(F.col("retrieved_on") >= cutoff))

@@ -102,14 +102,16 @@ def approx_scored_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _median_created(base: DataFrame) -> int:
-    row = nearest_rank(base.withColumn("_t", F.unix_seconds("created_at_utc")), "_t",
-                       {"m": 0.5}).first()
+    """Default cutoff: the median creation time, from a quantile sketch (a
+    timestamp column has about as many distinct values as rows)."""
+    row = sketched_rank(base.withColumn("_t", F.unix_seconds("created_at_utc")), "_t",
+                        {"m": 0.5}).first()
     return int(row["m"])
 
 
 def fit_engagement_scaler(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
     """Scaler parameters fitted on posts created before `cutoff` (default: the
-    median creation time), stored as a table."""
+    sketched median creation time), stored as a table."""
     f = _forum(spark, data_dir)
     base = f.base_submissions()
     cutoff = _median_created(base) if cutoff is None else cutoff

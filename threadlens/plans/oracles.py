@@ -7,6 +7,8 @@ the dotted capital I to a plain i, while full Unicode case mapping (Spark,
 Python) gives i plus a combining dot; the statements apply the full mapping.
 """
 
+from threadlens.functions.text import STOP_WORDS
+
 CURRENT_POSTS = """
 current_posts AS (
   SELECT * EXCLUDE (_rn) FROM (
@@ -87,9 +89,7 @@ scored_submissions AS (
          (upvotes_minmax + n_comments_minmax) / 2 AS score_adjusted
   FROM rescaled r CROSS JOIN mm)"""
 
-STOP_LIST_SQL = "(" + ", ".join(
-    "'" + w + "'" for w in __import__("threadlens.functions.text", fromlist=["STOP_WORDS"]).STOP_WORDS
-) + ")"
+STOP_LIST_SQL = "(" + ", ".join(f"'{w}'" for w in STOP_WORDS) + ")"
 
 THREAD_DOCS = """
 text_posts AS (
