@@ -196,6 +196,9 @@ class KeyedStore:
         version = tag or f"v-{uuid.uuid4().hex[:12]}"
         if self.current_version() == version:
             return version
+        if "id" in df.columns:
+            # Sorted files carry tight id ranges, so lookups by id skip row groups.
+            df = df.sortWithinPartitions("id")
         df.write.mode("overwrite").parquet(f"{self.root}/{version}")
         return self._record(version)
 
