@@ -1,28 +1,29 @@
 """Engagement scoring: capped, robust-scaled and min-max-scaled votes and
 comment counts, blended into a 0-1 score.
 
-For each feature the scaler is fitted in two aggregation passes, each ending
-in a small table (one row overall, or one per group):
-
-1. cap = nearest-rank median of the distinct non-NULL values;
-2. over the capped values, nearest-rank q25/q50/q75 plus min and max.
+Per feature the scaler needs the cap (nearest-rank median of the distinct
+values) and, over the capped values, the nearest-rank quartiles, min and max.
+Capping is monotone, so the capped column's k-th smallest value is
+min(k-th smallest value, cap): every statistic comes from one table of
+(feature, value, count) rows. The fit is therefore one partial aggregation
+(bounded by the distinct values, not the rows), one window over each
+feature's sorted values, and a final aggregate, for both features at once.
 
 Robust scaling is (capped - q50) / scale with scale = q75 - q25, or 1 when
-that is 0. Because the scaling is an increasing affine map, the min and max
-of the rescaled column are the rescaled min and max of the capped column, so
-no third pass is needed. Min-max scaling gives 0 for a constant column. The
-fitted parameters are joined back to every row: broadcast when ungrouped (one
-row), an ordinary join on the group keys otherwise.
+that is 0; as it is an increasing affine map, the rescaled min and max are
+the rescaled capped min and max. Min-max scaling gives 0 for a constant
+column. The fitted parameters are joined back to every row: broadcast when
+ungrouped (one row), an ordinary join on the group keys otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.quantiles import nearest_rank, sketched_rank
+from threadlens.functions.quantiles import rank_position
 
 FEATURES = {"upvotes": "upvotes", "num_comments": "n_comments"}
 
@@ -47,41 +48,92 @@ def minmax_scale(x: Column, lo: Column, hi: Column) -> Column:
     )
 
 
-def fit_scaler(df: DataFrame, feature: str, group_by: Sequence[str] = (),
-               approx: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Scaler parameters of one feature: group columns plus PARAM_COLUMNS."""
-    group_by = list(group_by)
-    quantile = sketched_rank if approx else nearest_rank
-    kw = {"accuracy": accuracy} if approx else {}
-    caps = quantile(df, feature, {"cap": 0.5}, group_by, distinct=True, **kw)
-    rows = df.select(*group_by, feature)
-    if group_by:
-        capped = rows.join(caps, group_by, "left")
-    else:
-        capped = rows.crossJoin(F.broadcast(caps))
-    capped = capped.select(*group_by, "cap",
-                           cap_values(F.col(feature), F.col("cap")).alias("_capped"))
-    stats = quantile(capped, "_capped", {"q25": 0.25, "q50": 0.5, "q75": 0.75},
-                     group_by, extremes=True, **kw)
-    if group_by:
-        params = caps.join(stats, group_by, "left")
-    else:
-        params = caps.crossJoin(stats)
+def _stacked(df: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """(group..., feature, value) rows for both features, NULLs dropped."""
+    pairs = F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("long").alias("value")) for f in FEATURES
+    ])
+    return (
+        df.select(*group_by, F.explode(pairs).alias("_p"))
+        .select(*group_by, "_p.feature", "_p.value")
+        .where(F.col("value").isNotNull())
+    )
+
+
+def _params(stats: DataFrame, group_by: Sequence[str]) -> DataFrame:
     width = (F.col("q75") - F.col("q25")).cast("double")
     scale = F.when(width == 0, F.lit(1.0)).otherwise(width)
-    return params.select(
+    return stats.select(
         *group_by,
+        "feature",
         F.col("cap").cast("int").alias("cap"),
         F.col("q25").cast("int").alias("q25"),
         F.col("q50").cast("int").alias("q50"),
         F.col("q75").cast("int").alias("q75"),
         scale.alias("scale"),
-        robust_scale(F.col("min"), F.col("q50"), scale).alias("min_rescaled"),
-        robust_scale(F.col("max"), F.col("q50"), scale).alias("max_rescaled"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_rows"),
+        robust_scale(F.col("lo"), F.col("q50"), scale).alias("min_rescaled"),
+        robust_scale(F.col("hi"), F.col("q50"), scale).alias("max_rescaled"),
+        F.col("n").cast("long").alias("n_rows"),
     )
 
 
+def fit_exact(df: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Exact scaler parameters: (group..., feature, PARAM_COLUMNS...)."""
+    g = list(group_by)
+    keys = g + ["feature"]
+    counts = _stacked(df, g).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    ordered = Window.partitionBy(*keys).orderBy("value")
+    whole = Window.partitionBy(*keys)
+    ranked = counts.select(
+        *keys, "value",
+        F.row_number().over(ordered).alias("r"),
+        F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.count(F.lit(1)).over(whole).alias("d"),
+        F.sum("c").over(whole).alias("n"),
+    )
+
+    def at_rank(q: float) -> Column:
+        return F.min(F.when(F.col("cum") >= rank_position(F.col("n"), q), F.col("value")))
+
+    stats = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("r") >= rank_position(F.col("d"), 0.5), F.col("value"))).alias("cap"),
+        at_rank(0.25).alias("_q25"), at_rank(0.5).alias("_q50"), at_rank(0.75).alias("_q75"),
+        F.min("value").alias("_lo"), F.max("value").alias("_hi"), F.max("n").alias("n"),
+    )
+    capped = stats.select(
+        *keys, "cap", "n",
+        *[F.least(F.col(f"_{c}"), F.col("cap")).alias(c) for c in ("q25", "q50", "q75", "lo", "hi")],
+    )
+    return _params(capped, g)
+
+
+def fit_sketched(df: DataFrame, group_by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
+    """Scaler parameters from quantile sketches: the cap from the distinct
+    values, the quartiles from the rows, each within n / accuracy ranks."""
+    g = list(group_by)
+    keys = g + ["feature"]
+    rows = _stacked(df, g)
+    caps = rows.distinct().groupBy(*keys).agg(
+        F.percentile_approx("value", 0.5, accuracy).alias("cap"))
+    quarts = rows.groupBy(*keys).agg(
+        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+        F.min("value").alias("_lo"), F.max("value").alias("_hi"), F.count(F.lit(1)).alias("n"))
+    both = quarts.join(caps, keys)
+    capped = both.select(
+        *keys, "cap", "n",
+        *[F.least(F.col("_q")[i], F.col("cap")).alias(c) for i, c in enumerate(("q25", "q50", "q75"))],
+        F.least(F.col("_lo"), F.col("cap")).alias("lo"),
+        F.least(F.col("_hi"), F.col("cap")).alias("hi"),
+    )
+    return _params(capped, g)
+
+
+def fit_scaler(df: DataFrame, group_by: Sequence[str] = (), approx: bool = False,
+               accuracy: int = 10000) -> DataFrame:
+    """Parameters of both features, one row per (group..., feature)."""
+    return fit_sketched(df, group_by, accuracy) if approx else fit_exact(df, group_by)
+
+
 def apply_scaler(value: Column, prefix: str) -> dict[str, Column]:
     """Capped, rescaled and min-max columns of a feature, given its fitted
     parameters as columns `{prefix}_cap`, `{prefix}_q50`, ..."""
@@ -97,25 +149,23 @@ def apply_scaler(value: Column, prefix: str) -> dict[str, Column]:
     }
 
 
-def _prefixed(params: DataFrame, prefix: str, group_by: Sequence[str]) -> DataFrame:
-    return params.select(*group_by, *[F.col(c).alias(f"{prefix}_{c}") for c in PARAM_COLUMNS])
+def attach_params(df: DataFrame, params: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Join both features' parameters to every row, as `{prefix}_{param}` columns.
 
+    The parameters are pivoted to one row per group first; ungrouped, that
+    single row is broadcast.
+    """
+    g = list(group_by)
+    wide = params.groupBy(*g).agg(*[
+        F.max(F.when(F.col("feature") == f, F.col(c))).alias(f"{prefix}_{c}")
+        for f, prefix in FEATURES.items() for c in PARAM_COLUMNS
+    ])
+    if g:
+        return df.join(wide, g, "left")
+    return df.crossJoin(F.broadcast(wide))
 
-def attach_params(df: DataFrame, fitted: dict[str, DataFrame],
-                  group_by: Sequence[str] = ()) -> DataFrame:
-    """Join each feature's fitted parameters to every row."""
-    group_by = list(group_by)
-    out = df
-    for feature, params in fitted.items():
-        prefixed = _prefixed(params, FEATURES[feature], group_by)
-        if group_by:
-            out = out.join(prefixed, group_by, "left")
-        else:
-            out = out.crossJoin(F.broadcast(prefixed))
-    return out
 
-
-def score_columns(extra_keep: Sequence[str] = ()) -> list[Column]:
+def score_columns() -> list[Column]:
     """The seven score columns, computed from attached parameters."""
     up = apply_scaler(F.col("upvotes"), "upvotes")
     nc = apply_scaler(F.col("num_comments"), "n_comments")
@@ -130,32 +180,19 @@ def score_columns(extra_keep: Sequence[str] = ()) -> list[Column]:
     ]
 
 
-def fit_engagement(df: DataFrame, group_by: Sequence[str] = (), approx: bool = False,
-                   accuracy: int = 10000) -> dict[str, DataFrame]:
-    return {f: fit_scaler(df, f, group_by, approx, accuracy) for f in FEATURES}
-
-
 def scored_submissions(base: DataFrame, group_by: Sequence[str] = (),
                        approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Every post of `base` with its 7 score columns; the scaler is fitted on
     the same rows (per group when `group_by` is given)."""
-    fitted = fit_engagement(base, group_by, approx, accuracy)
-    cols = [c for c in base.columns]
-    return attach_params(base, fitted, group_by).select(*cols, *score_columns())
+    params = fit_scaler(base, group_by, approx, accuracy)
+    return attach_params(base, params, group_by).select(*base.columns, *score_columns())
 
 
-def scaler_table(fitted: dict[str, DataFrame]) -> DataFrame:
+def scaler_table(params: DataFrame) -> DataFrame:
     """The fitted parameters as one row per feature."""
-    out = None
-    for feature, params in fitted.items():
-        part = params.select(F.lit(feature).alias("feature"), *PARAM_COLUMNS)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return params.select("feature", *PARAM_COLUMNS)
 
 
 def score_with(df: DataFrame, table: DataFrame) -> DataFrame:
     """Score rows with a stored scaler table (one row per feature)."""
-    fitted = {
-        f: table.where(F.col("feature") == f).drop("feature") for f in FEATURES
-    }
-    return attach_params(df, fitted).select(*df.columns, *score_columns())
+    return attach_params(df, table).select(*df.columns, *score_columns())

@@ -197,15 +197,11 @@ def _ingest(spark: SparkSession, data_dir: str, selection: Selection,
         except IngestStopped:
             pass
     st.ingest(lines, selection)
-    st.ingest(lines, selection, run_id="replay")
     return st
 
 
 def ingest_seed_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the seed list's threads from the archive; return the post store.
-
-    The same batch is applied twice (a replay) to show it changes nothing.
-    """
+    """Upsert the seed list's threads from the archive; return the post store."""
     seeds = tables.read_seed_table(spark, data_dir)
     return _ingest(spark, data_dir, Selection(seeds=seeds)).posts.read()
 

@@ -116,7 +116,7 @@ def fit_engagement_scaler(spark: SparkSession, data_dir: str, cutoff: int | None
     base = f.base_submissions()
     cutoff = _median_created(base) if cutoff is None else cutoff
     train = base.where(F.unix_seconds("created_at_utc") < cutoff)
-    return f.stage(scoring.scaler_table(scoring.fit_engagement(train)), f"scaler_{cutoff}")
+    return f.stage(scoring.scaler_table(scoring.fit_scaler(train)), f"scaler_{cutoff}")
 
 
 def score_new_posts(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
@@ -125,7 +125,7 @@ def score_new_posts(spark: SparkSession, data_dir: str, cutoff: int | None = Non
     base = f.base_submissions()
     cutoff = _median_created(base) if cutoff is None else cutoff
     train = base.where(F.unix_seconds("created_at_utc") < cutoff)
-    table = f.stage(scoring.scaler_table(scoring.fit_engagement(train)), f"scaler_{cutoff}")
+    table = f.stage(scoring.scaler_table(scoring.fit_scaler(train)), f"scaler_{cutoff}")
     new = base.where(F.unix_seconds("created_at_utc") >= cutoff)
     return scoring.score_with(new, table).select("id", "upvotes", "num_comments", "score_adjusted")
 

@@ -108,11 +108,12 @@ class Forum:
                 documents.document_corpus(resolved, group))
 
     def terms(self, group: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """(term counts of corpus documents, corpus), both written once when staged."""
+        """(term counts of corpus documents, corpus). The term counts are
+        written once when staged; the corpus is a small aggregation of the
+        written pieces."""
         group = tuple(group)
         units, corpus = self.thread_units(group)
         tag = "_".join(group) or "all"
-        corpus = self.stage(corpus, f"corpus_{tag}")
         counted = tfidf.term_counts(units, "thread", group)
         terms = self.stage(counted.join(corpus, [*group, "thread"], "left_semi"), f"terms_{tag}")
         return terms, corpus
