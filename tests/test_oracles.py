@@ -46,15 +46,27 @@ CASES = {
 }
 
 
+# sf0.01: the regular tables; odd: a small copy with NULLs, repeated rows and keys.
+FOLDERS = ("sf0.01", "odd")
+
+
 @pytest.fixture(scope="module")
-def duck(sf_mid):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_mid}/{t}.parquet')")
-    return con
+def ducks(data_root):
+    cons = {}
+    for folder in FOLDERS:
+        if not (data_root / folder).exists():
+            continue
+        con = duckdb.connect()
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root / folder}/{t}.parquet')")
+        cons[folder] = con
+    return cons
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, sf_mid, duck, name):
+def test_job_matches_sql(spark, data_root, ducks, folder, name):
+    if folder not in ducks:
+        pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
-    assert_same_rows(job(spark, sf_mid), duck.execute(sql).df())
+    assert_same_rows(job(spark, str(data_root / folder)), ducks[folder].execute(sql).df())
