@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens import schemas as S
@@ -55,18 +55,12 @@ def latest_per_key(df: DataFrame, key: str = "id", order: str = "retrieved_on")
     """Per key, the row with the greatest `order` value.
 
     Rows equal in key and order are copies, so the pick among them is free.
-    A partial aggregation keeps only one row per key and map task before the
-    shuffle, which collapses repeated fetches early; keys are ids, so no key
-    is hot.
+    Written as a rank filter: Spark limits each key to one row per map task
+    before the shuffle (a group limit, like a partial aggregation), and
+    columns no caller uses are pruned down to the scan.
     """
-    cols = df.columns
-    rest = [c for c in cols if c != key]
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
-        .select(key, *[F.col("_row")[c].alias(c) for c in rest])
-        .select(*cols)
-    )
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def current_posts(history: DataFrame) -> DataFrame:

@@ -89,13 +89,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def newest_per_post(parsed: DataFrame) -> DataFrame:
     """Per post name, the line with the greatest retrieved_on."""
-    cols = [c for c in parsed.columns if c != "name"]
-    return (
-        parsed.where(F.col("name").isNotNull())
-        .groupBy("name")
-        .agg(F.max_by(F.struct(*cols), F.col("retrieved_on")).alias("_l"))
-        .select("name", *[F.col("_l")[c].alias(c) for c in cols])
-    )
+    from threadlens.operators.stores import latest_per_key
+
+    return latest_per_key(parsed.where(F.col("name").isNotNull()), key="name")
 
 
 def post_rows(parsed: DataFrame) -> DataFrame:
