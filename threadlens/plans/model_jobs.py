@@ -72,7 +72,8 @@ def approx_distinct_median_caps(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _comment_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Forum.read(spark, data_dir).comments().select(F.col("name").alias("id"), "ups")
+    """(id, ups) of the current comment store, keyed by the store's bare id."""
+    return Forum.read(spark, data_dir).comments().select("id", "ups")
 
 
 def robust_scale_comment_votes(spark: SparkSession, data_dir: str) -> DataFrame:

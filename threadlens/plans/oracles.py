@@ -284,7 +284,7 @@ SELECT subreddit, count(*) AS comments,
 FROM current_comments GROUP BY subreddit"""
 
 ROBUST_SCALE_COMMENT_VOTES_SQL = _current() + f"""
-SELECT name AS id, ups,
+SELECT id, ups,
        (ups - {nearest_rank_sql('ups', 'current_comments', '0.5')})
        / CASE WHEN {nearest_rank_sql('ups', 'current_comments', '0.75')}
                  = {nearest_rank_sql('ups', 'current_comments', '0.25')} THEN 1.0
@@ -294,7 +294,7 @@ SELECT name AS id, ups,
 FROM current_comments"""
 
 MINMAX_SCALE_COMMENT_VOTES_SQL = _current() + """
-SELECT name AS id, ups,
+SELECT id, ups,
        CASE WHEN ups IS NULL THEN NULL WHEN hi = lo THEN 0.0
             ELSE (ups - lo) / CAST(hi - lo AS DOUBLE) END AS ups_minmax
 FROM current_comments CROSS JOIN (SELECT min(ups) AS lo, max(ups) AS hi FROM current_comments)"""
