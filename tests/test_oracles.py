@@ -43,6 +43,17 @@ CASES = {
                                    oracles.MINMAX_SCALE_COMMENT_VOTES_SQL),
     "tfidf_documents": (model_jobs.tfidf_documents, oracles.TFIDF_DOCUMENTS_SQL),
     "tfidf_pages": (model_jobs.tfidf_pages, oracles.TFIDF_PAGES_SQL),
+    "first_response_latency": (activity_jobs.first_response_latency, oracles.FIRST_RESPONSE_LATENCY_SQL),
+    "flair_engagement": (activity_jobs.flair_engagement, oracles.FLAIR_ENGAGEMENT_SQL),
+    "moderation_changes": (activity_jobs.moderation_changes, oracles.MODERATION_CHANGES_SQL),
+    "comment_ancestry": (activity_jobs.comment_ancestry, oracles.COMMENT_ANCESTRY_SQL),
+    "thread_depth_stats": (activity_jobs.thread_depth_stats, oracles.THREAD_DEPTH_STATS_SQL),
+    "vocabulary_by_month": (model_jobs.vocabulary_by_month, oracles.VOCABULARY_BY_MONTH_SQL),
+    "thread_keywords": (model_jobs.thread_keywords, oracles.THREAD_KEYWORDS_SQL),
+    "term_frequency": (model_jobs.term_frequency, oracles.TERM_FREQUENCY_SQL),
+    "document_frequency": (model_jobs.document_frequency, oracles.DOCUMENT_FREQUENCY_SQL),
+    "data_tests": (model_jobs.data_tests, oracles.DATA_TESTS_SQL),
+    "enforce_constraints": (ingest_jobs.enforce_constraints, oracles.ENFORCE_CONSTRAINTS_SQL),
 }
 
 

@@ -324,3 +324,134 @@ WHERE t.word NOT IN {STOP_LIST_SQL}"""
 
 TFIDF_DOCUMENTS_SQL = single_text_tfidf_sql("documents", "doc_id", "text")
 TFIDF_PAGES_SQL = single_text_tfidf_sql("pages", "page_id", "html")
+
+
+FIRST_RESPONSE_LATENCY_SQL = _current() + """
+, lat AS (
+  SELECT p.subreddit, min(c.created_utc) - p.created_utc AS latency
+  FROM current_posts p LEFT JOIN current_comments c ON c.link_id = p.name
+  GROUP BY p.name, p.subreddit, p.created_utc),
+ranked AS (
+  SELECT subreddit, latency,
+         row_number() OVER (PARTITION BY subreddit ORDER BY latency) AS r,
+         count(latency) OVER (PARTITION BY subreddit) AS n
+  FROM lat WHERE latency IS NOT NULL)
+SELECT l.subreddit, count(l.latency) AS answered, count(*) - count(l.latency) AS unanswered,
+       (SELECT latency FROM ranked r WHERE r.subreddit = l.subreddit AND r.r = ceil(r.n * 0.5))
+         AS median_latency,
+       (SELECT latency FROM ranked r WHERE r.subreddit = l.subreddit AND r.r = ceil(r.n * 0.9))
+         AS p90_latency
+FROM lat l GROUP BY l.subreddit HAVING count(l.latency) > 0"""
+
+FLAIR_ENGAGEMENT_SQL = model_sql(SCORED) + """
+, f AS (
+  SELECT CASE WHEN trim(link_flair_text) IS NULL OR trim(link_flair_text) = '' THEN '(none)'
+              ELSE trim(link_flair_text) END AS flair, score_adjusted, upvotes
+  FROM scored_submissions),
+ranked AS (
+  SELECT flair, upvotes, row_number() OVER (PARTITION BY flair ORDER BY upvotes) AS r,
+         count(upvotes) OVER (PARTITION BY flair) AS n
+  FROM f WHERE upvotes IS NOT NULL)
+SELECT flair, count(*) AS posts, count(score_adjusted) AS scored, avg(score_adjusted) AS mean_score,
+       (SELECT upvotes FROM ranked r WHERE r.flair = f.flair AND r.r = ceil(r.n * 0.5)) AS median_upvotes
+FROM f GROUP BY flair"""
+
+MODERATION_CHANGES_SQL = """
+WITH fetches AS (
+  SELECT DISTINCT 'post' AS kind, id, retrieved_on,
+         CASE WHEN selftext IS NULL THEN NULL
+              ELSE contains(lower(selftext), '[deleted]') OR contains(lower(selftext), '[removed]') END AS gone
+  FROM submissions WHERE id IS NOT NULL
+  UNION
+  SELECT DISTINCT 'comment', id, retrieved_on,
+         CASE WHEN body IS NULL THEN NULL
+              ELSE contains(lower(body), '[deleted]') OR contains(lower(body), '[removed]') END
+  FROM comments WHERE id IS NOT NULL),
+g AS (
+  SELECT kind, id,
+         (SELECT min(b.retrieved_on) FROM fetches b
+          WHERE b.kind = a.kind AND b.id = a.id AND b.gone
+            AND b.retrieved_on > (SELECT min(c.retrieved_on) FROM fetches c
+                                  WHERE c.kind = a.kind AND c.id = a.id AND NOT c.gone)) AS first_gone
+  FROM (SELECT DISTINCT kind, id FROM fetches) a)
+SELECT g.kind, g.id,
+       (SELECT max(f.retrieved_on) FROM fetches f
+        WHERE f.kind = g.kind AND f.id = g.id AND NOT f.gone AND f.retrieved_on < g.first_gone) AS last_live,
+       g.first_gone
+FROM g WHERE g.first_gone IS NOT NULL"""
+
+COMMENT_ANCESTRY_SQL = "WITH RECURSIVE" + _current()[len("WITH"):] + """
+, walk AS (
+  SELECT name AS id, parent_id AS next, 1 AS depth, name AS top, 0 AS hops
+  FROM current_comments
+  UNION ALL
+  SELECT w.id, c.parent_id, w.depth + 1, c.name, w.hops + 1
+  FROM walk w JOIN current_comments c ON w.next = c.name
+  WHERE w.next LIKE 't1_%' AND w.hops <= (SELECT count(*) FROM current_comments)),
+ends AS (
+  SELECT id, arg_max(next, depth) AS last_next, max(depth) AS depth, arg_max(top, depth) AS top
+  FROM walk GROUP BY id)
+SELECT id,
+       CASE WHEN last_next LIKE 't3_%' THEN depth END AS depth,
+       CASE WHEN last_next LIKE 't3_%' THEN top END AS top_comment,
+       CASE WHEN last_next LIKE 't3_%' THEN last_next END AS root
+FROM ends"""
+
+THREAD_DEPTH_STATS_SQL = COMMENT_ANCESTRY_SQL.replace("\nSELECT id,\n", "\n, anc AS (SELECT id,\n", 1) + """)
+SELECT root, count(*) AS comments, max(depth) AS max_depth,
+       count(*) FILTER (WHERE depth = 1) AS top_level, count(DISTINCT top_comment) AS branches,
+       min(id) FILTER (WHERE depth = max_d) AS deepest_comment
+FROM (SELECT *, max(depth) OVER (PARTITION BY root) AS max_d FROM anc WHERE root IS NOT NULL)
+GROUP BY root"""
+
+VOCABULARY_BY_MONTH_SQL = model_sql(
+    SCORED, THREAD_DOCS,
+    tfidf_sql("date_trunc('month', DATE '1970-01-01' + CAST(floor(_created_utc / 86400) AS INTEGER))"),
+) + """
+SELECT CAST(t.grp AS DATE) AS month, t.word, any_value(t.docs_with_word) AS docs_with_word,
+       round(avg(t.tfidf * s.score_adjusted * t.docs_with_word), 3) AS word_score
+FROM tfidf_rows t LEFT JOIN scored_submissions s ON t.submission_id = s.id
+GROUP BY t.grp, t.word"""
+
+THREAD_KEYWORDS_SQL = model_sql(THREAD_DOCS, tfidf_sql()) + """
+SELECT submission_id, CAST(rank AS INTEGER) AS rank, word, tfidf FROM (
+  SELECT submission_id, word, tfidf,
+         row_number() OVER (PARTITION BY submission_id ORDER BY tfidf DESC, word) AS rank
+  FROM tfidf_rows)
+WHERE rank <= 5"""
+
+TERM_FREQUENCY_SQL = model_sql(THREAD_DOCS) + """
+SELECT submission_id, word, count(*) AS occurrences, CAST(any_value(len(words)) AS INTEGER) AS words_in_doc,
+       count(*) / any_value(len(words)) AS tf
+FROM (SELECT submission_id, words, unnest(words) AS word FROM tokenized WHERE len(words) > 30)
+GROUP BY submission_id, word"""
+
+DOCUMENT_FREQUENCY_SQL = model_sql(THREAD_DOCS) + """
+SELECT word, count(DISTINCT submission_id) AS docs_with_word,
+       ln((SELECT count(*) FROM tokenized) / count(DISTINCT submission_id)) AS idf
+FROM (SELECT submission_id, unnest(words) AS word FROM tokenized WHERE len(words) > 30)
+GROUP BY word"""
+
+DATA_TESTS_SQL = model_sql() + """
+SELECT 'unique_submission_id' AS test, id, CAST(count(*) AS VARCHAR) AS detail FROM base_submissions
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'not_null_submission_id', NULL, NULL FROM base_submissions WHERE id IS NULL
+UNION ALL SELECT 'unique_comment_id', id, CAST(count(*) AS VARCHAR) FROM base_comments
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'not_null_comment_id', NULL, NULL FROM base_comments WHERE id IS NULL
+UNION ALL SELECT 'comment_post_relationship', c.id, c.submission_id FROM base_comments c
+WHERE c.submission_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM base_submissions p WHERE p.id = c.submission_id)"""
+
+
+def _violations_sql(table: str, required: tuple[str, ...]) -> str:
+    nulls = " UNION ".join(
+        f"SELECT DISTINCT '{table}' AS table_name, id, retrieved_on, 'null_{c}' AS reason "
+        f"FROM {table} WHERE {c} IS NULL" for c in required)
+    conflicts = (f"SELECT '{table}', id, retrieved_on, 'key_conflict' FROM (SELECT DISTINCT * FROM {table}) "
+                 f"WHERE id IS NOT NULL GROUP BY id, retrieved_on HAVING count(*) > 1")
+    return f"{nulls} UNION ALL {conflicts}"
+
+
+ENFORCE_CONSTRAINTS_SQL = (_violations_sql("submissions", ("id", "name")) + " UNION ALL "
+                           + _violations_sql("comments", ("id", "name", "link_id", "parent_id")))
