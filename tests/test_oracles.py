@@ -54,6 +54,8 @@ CASES = {
     "document_frequency": (model_jobs.document_frequency, oracles.DOCUMENT_FREQUENCY_SQL),
     "data_tests": (model_jobs.data_tests, oracles.DATA_TESTS_SQL),
     "enforce_constraints": (ingest_jobs.enforce_constraints, oracles.ENFORCE_CONSTRAINTS_SQL),
+    "scored_submissions_by_community": (model_jobs.scored_submissions_by_community,
+                                        oracles.SCORED_SUBMISSIONS_BY_COMMUNITY_SQL),
 }
 
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from threadlens import schemas as S
 from threadlens.operators import stores

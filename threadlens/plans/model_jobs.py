@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.quantiles import nearest_rank, sketched_rank
-from threadlens.functions.time import utc_month
 from threadlens.operators import checks, documents, scoring, tfidf, vocabulary
 from threadlens.plans.models import Forum
 from threadlens.sources import tables

@@ -455,3 +455,50 @@ def _violations_sql(table: str, required: tuple[str, ...]) -> str:
 
 ENFORCE_CONSTRAINTS_SQL = (_violations_sql("submissions", ("id", "name")) + " UNION ALL "
                            + _violations_sql("comments", ("id", "name", "link_id", "parent_id")))
+
+
+def _group_ranks_sql(relation: str, group: str, value: str, prefix: str) -> str:
+    """Per group: nearest-rank q25, q50, q75 of `value` over rows, and min and max."""
+    return f"""(
+  SELECT {group}, min(CASE WHEN r = ceil(n * 0.25) THEN v END) AS {prefix}25,
+         min(CASE WHEN r = ceil(n * 0.5) THEN v END) AS {prefix}50,
+         min(CASE WHEN r = ceil(n * 0.75) THEN v END) AS {prefix}75,
+         min(v) AS {prefix}lo, max(v) AS {prefix}hi
+  FROM (SELECT {group}, {value} AS v, row_number() OVER (PARTITION BY {group} ORDER BY {value}) AS r,
+               count({value}) OVER (PARTITION BY {group}) AS n
+        FROM {relation} WHERE {value} IS NOT NULL)
+  GROUP BY {group})"""
+
+
+SCORED_SUBMISSIONS_BY_COMMUNITY_SQL = model_sql() + f"""
+, b AS (SELECT id, upvotes, num_comments, _subreddit AS subreddit FROM base_submissions),
+dist AS (
+  SELECT subreddit, 'up' AS f, upvotes AS v FROM b WHERE upvotes IS NOT NULL GROUP BY subreddit, upvotes
+  UNION ALL
+  SELECT subreddit, 'nc', num_comments FROM b WHERE num_comments IS NOT NULL GROUP BY subreddit, num_comments),
+caps AS (
+  SELECT subreddit, f, v FROM (
+    SELECT *, row_number() OVER (PARTITION BY subreddit, f ORDER BY v) AS r,
+           count(*) OVER (PARTITION BY subreddit, f) AS n FROM dist)
+  WHERE r = ceil(n * 0.5)),
+capped AS (
+  SELECT b.*, CASE WHEN b.upvotes >= cu.v THEN cu.v ELSE b.upvotes END AS upvotes_capped,
+         CASE WHEN b.num_comments >= cn.v THEN cn.v ELSE b.num_comments END AS n_comments_capped
+  FROM b LEFT JOIN caps cu ON cu.subreddit = b.subreddit AND cu.f = 'up'
+         LEFT JOIN caps cn ON cn.subreddit = b.subreddit AND cn.f = 'nc'),
+qu AS {_group_ranks_sql('capped', 'subreddit', 'upvotes_capped', 'u')},
+qc AS {_group_ranks_sql('capped', 'subreddit', 'n_comments_capped', 'c')},
+scaled AS (
+  SELECT capped.*,
+         (upvotes_capped - u50) / CASE WHEN u75 = u25 THEN 1.0 ELSE CAST(u75 - u25 AS DOUBLE) END AS ur,
+         (ulo - u50) / CASE WHEN u75 = u25 THEN 1.0 ELSE CAST(u75 - u25 AS DOUBLE) END AS urlo,
+         (uhi - u50) / CASE WHEN u75 = u25 THEN 1.0 ELSE CAST(u75 - u25 AS DOUBLE) END AS urhi,
+         (n_comments_capped - c50) / CASE WHEN c75 = c25 THEN 1.0 ELSE CAST(c75 - c25 AS DOUBLE) END AS cr,
+         (clo - c50) / CASE WHEN c75 = c25 THEN 1.0 ELSE CAST(c75 - c25 AS DOUBLE) END AS crlo,
+         (chi - c50) / CASE WHEN c75 = c25 THEN 1.0 ELSE CAST(c75 - c25 AS DOUBLE) END AS crhi
+  FROM capped LEFT JOIN qu USING (subreddit) LEFT JOIN qc USING (subreddit))
+SELECT subreddit, id, upvotes_capped, n_comments_capped,
+       ((CASE WHEN ur IS NULL THEN NULL WHEN urhi = urlo THEN 0.0 ELSE (ur - urlo) / (urhi - urlo) END)
+        + (CASE WHEN cr IS NULL THEN NULL WHEN crhi = crlo THEN 0.0 ELSE (cr - crlo) / (crhi - crlo) END)) / 2
+         AS score_adjusted
+FROM scaled"""
