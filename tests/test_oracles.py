@@ -56,6 +56,7 @@ CASES = {
     "enforce_constraints": (ingest_jobs.enforce_constraints, oracles.ENFORCE_CONSTRAINTS_SQL),
     "scored_submissions_by_community": (model_jobs.scored_submissions_by_community,
                                         oracles.SCORED_SUBMISSIONS_BY_COMMUNITY_SQL),
+    "trending_words": (model_jobs.trending_words, oracles.TRENDING_WORDS_SQL),
 }
 
 

@@ -502,3 +502,20 @@ SELECT subreddit, id, upvotes_capped, n_comments_capped,
         + (CASE WHEN cr IS NULL THEN NULL WHEN crhi = crlo THEN 0.0 ELSE (cr - crlo) / (crhi - crlo) END)) / 2
          AS score_adjusted
 FROM scaled"""
+
+
+TRENDING_WORDS_SQL = model_sql(
+    THREAD_DOCS,
+    tfidf_sql("date_trunc('month', DATE '1970-01-01' + CAST(floor(_created_utc / 86400) AS INTEGER))"),
+) + """
+, cur AS (
+  SELECT DISTINCT t.grp AS month, t.word, t.docs_with_word, t.docs_with_word / n.n AS share
+  FROM tfidf_rows t JOIN n_docs n USING (grp)),
+r AS (
+  SELECT c.month, c.word, c.share, coalesce(p.share, 0.0) AS previous_share,
+         c.share - coalesce(p.share, 0.0) AS rise
+  FROM cur c LEFT JOIN cur p ON p.word = c.word AND p.month = c.month - INTERVAL 1 MONTH
+  WHERE c.docs_with_word >= 5 AND (c.month - INTERVAL 1 MONTH) IN (SELECT grp FROM n_docs))
+SELECT CAST(month AS DATE) AS month, CAST(rank AS INTEGER) AS rank, word, share, previous_share, rise
+FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY rise DESC, word) AS rank FROM r)
+WHERE rank <= 20"""
