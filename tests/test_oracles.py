@@ -57,6 +57,7 @@ CASES = {
     "scored_submissions_by_community": (model_jobs.scored_submissions_by_community,
                                         oracles.SCORED_SUBMISSIONS_BY_COMMUNITY_SQL),
     "trending_words": (model_jobs.trending_words, oracles.TRENDING_WORDS_SQL),
+    "similar_threads_above": (model_jobs.similar_threads_above, oracles.SIMILAR_THREADS_ABOVE_SQL),
 }
 
 

@@ -187,6 +187,15 @@ def thread_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return vocabulary.keywords(f.stage(f.thread_tfidf(), "thread_tfidf"), k)
 
 
+def similar_threads_above(spark: SparkSession, data_dir: str, t: float = 0.2) -> DataFrame:
+    """Pairs of qualifying threads whose TF-IDF vectors have cosine >= t (exact)."""
+    from threadlens.operators.similarity import cosine_pairs
+
+    f = _forum(spark, data_dir)
+    rows = f.stage(f.thread_tfidf(), "thread_tfidf")
+    return cosine_pairs(rows, "submission_id", "word", "tfidf", t)
+
+
 def thread_tfidf_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thread TF-IDF with one corpus per community."""
     f = _forum(spark, data_dir)

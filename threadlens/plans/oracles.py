@@ -519,3 +519,14 @@ r AS (
 SELECT CAST(month AS DATE) AS month, CAST(rank AS INTEGER) AS rank, word, share, previous_share, rise
 FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY rise DESC, word) AS rank FROM r)
 WHERE rank <= 20"""
+
+
+SIMILAR_THREADS_ABOVE_SQL = model_sql(THREAD_DOCS, tfidf_sql()) + """
+, nz AS (SELECT submission_id, word, tfidf FROM tfidf_rows WHERE tfidf <> 0),
+norms AS (SELECT submission_id, sqrt(sum(tfidf * tfidf)) AS norm FROM nz GROUP BY submission_id),
+unit AS (SELECT nz.submission_id, word, tfidf / norm AS u FROM nz JOIN norms USING (submission_id)),
+dots AS (
+  SELECT a.submission_id AS id_a, b.submission_id AS id_b, sum(a.u * b.u) AS cosine
+  FROM unit a JOIN unit b ON a.word = b.word AND a.submission_id < b.submission_id
+  GROUP BY 1, 2)
+SELECT id_a, id_b, least(cosine, 1.0) AS cosine FROM dots WHERE cosine >= 0.2 - 1e-12"""
