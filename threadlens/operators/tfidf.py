@@ -106,10 +106,14 @@ def tfidf(relation: DataFrame, id_column: str, text_column: str,
           out_id: str | None = None,
           markers: Iterable[str] = ("[deleted]", "[removed]", "[view poll]"),
           stop_words: Iterable[str] = STOP_WORDS,
-          min_tokens: int = MIN_TOKENS) -> DataFrame:
+          min_tokens: int = MIN_TOKENS,
+          work=None) -> DataFrame:
     """TF-IDF of any relation with an id and a text column, one text per row.
 
     Rows with NULL text or a marker (lower-cased substring) leave the corpus.
+    With a work folder (`threadlens.sources.staging.WorkDir`), the term counts
+    are written once, so each text is tokenized once for the three branches
+    that read them.
     """
     low = F.lower(F.col(text_column))
     cond = F.col(text_column).isNotNull()
@@ -117,8 +121,15 @@ def tfidf(relation: DataFrame, id_column: str, text_column: str,
         cond = cond & ~low.contains(m)
     docs = relation.select(id_column, text_column).where(cond)
     units = single_text_units(docs, id_column, text_column)
-    out = tfidf_from_units(units, docs.select(id_column), id_column,
-                           stop_words=stop_words, min_tokens=min_tokens)
+    # One NULL word per document rides along, so the written counts also
+    # list every surviving document, token-free ones included (they count in N).
+    marked = units.select(id_column, F.concat("tokens", F.array(F.lit(None).cast("string"))).alias("tokens"))
+    counted = term_counts(marked, id_column)
+    if work is not None:
+        counted = work.write(counted, f"terms_{id_column}")
+    corpus = counted.where(F.col("word").isNull()).select(id_column)
+    terms = counted.where(F.col("word").isNotNull())
+    out = tfidf_from_terms(terms, corpus, id_column, stop_words=stop_words, min_tokens=min_tokens)
     if out_id and out_id != id_column:
         out = out.withColumnRenamed(id_column, out_id)
     return out

@@ -311,12 +311,18 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF definition applied to the shared documents table."""
-    return tfidf.tfidf(tables.read_documents(spark, data_dir), "doc_id", "text")
+    from threadlens.sources.staging import WorkDir
+
+    return tfidf.tfidf(tables.spread(tables.read_documents(spark, data_dir)), "doc_id", "text",
+                       work=WorkDir(spark, "tfidf-documents"))
 
 
 def tfidf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF definition applied to raw web pages (tags really matter)."""
-    return tfidf.tfidf(tables.read_pages(spark, data_dir), "page_id", "html")
+    from threadlens.sources.staging import WorkDir
+
+    return tfidf.tfidf(tables.spread(tables.read_pages(spark, data_dir)), "page_id", "html",
+                       work=WorkDir(spark, "tfidf-pages"))
 
 
 # --- wide tables and the whole build -------------------------------------------

@@ -58,3 +58,16 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_fullname(df: DataFrame, column: str = "post_id") -> DataFrame:
     return df.withColumn("fullname", F.concat(F.lit("t3_"), F.col(column)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before heavy per-row work (tokenizing).
+
+    A file with a single row group is read by one task; when a relation has
+    fewer partitions than the default parallelism it is repartitioned
+    round-robin. Relations read from many files pass unchanged.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
