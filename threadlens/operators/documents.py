@@ -94,8 +94,10 @@ def thread_pieces(posts: DataFrame, live: DataFrame, keep: tuple[str, ...] = ())
     """Title, body and surviving comments of each qualifying post as ordered rows.
 
     Columns: thread, kind (0 title, 1 body, 2 comment), ts, pid, text and the
-    `keep` columns of the post. Comments of posts that do not qualify are
-    dropped by a semi-join.
+    `keep` columns of the post. Comments are joined to the qualifying posts
+    (an inner join on the thread, which also brings the `keep` columns), so
+    comments of other posts drop out; a hot thread is a skewed join key that
+    adaptive execution splits.
     """
     extra = [F.col(c) for c in keep]
     heads = posts.select(
