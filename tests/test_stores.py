@@ -103,3 +103,16 @@ def test_ingest_resumes_to_the_same_stores(spark):
     before = sorted(plain.posts.read().collect())
     plain.ingest(lines, Selection(seeds=seeds), run_id="again")
     assert sorted(plain.posts.read().collect()) == before
+
+
+def test_batch_key_conflicts_are_quarantined(spark):
+    from threadlens.plans.ingest import split_batch
+
+    posts = spark.createDataFrame([post("p", 1, 0, True, "t", "x")], S.FETCHED_POST).select(*S.names(S.RAW_POST))
+    comments = spark.createDataFrame(
+        [comment("k", "p", "one"), comment("k", "p", "two"), comment("m", "p", "same"),
+         comment("m", "p", "same")], S.FETCHED_COMMENT).select(*S.names(S.RAW_COMMENT))
+    ok_p, ok_c, bad = split_batch(posts, comments)
+    assert [r.id for r in ok_p.collect()] == ["p"]
+    assert [r.id for r in ok_c.collect()] == ["m"]
+    assert [(r.table_name, r.id, r.reason) for r in bad.collect()] == [("comments", "k", "key_conflict")]

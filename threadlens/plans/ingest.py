@@ -75,12 +75,28 @@ def archive_batch(lines: DataFrame, selection: Selection) -> tuple[DataFrame, Da
 
 
 def split_batch(posts: DataFrame, comments: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(accepted posts, accepted comments, quarantined rows with reasons)."""
-    rejected = stores.quarantine(posts, S.REQUIRED_POST, "submissions", order=None).unionByName(
-        stores.quarantine(comments, S.REQUIRED_COMMENT, "comments", order=None))
-    ok_posts = stores.accepted(posts, S.REQUIRED_POST).dropDuplicates(["id"])
-    ok_comments = stores.accepted(comments, S.REQUIRED_COMMENT).dropDuplicates(["id"])
-    return ok_posts, ok_comments, rejected
+    """(accepted posts, accepted comments, quarantined rows with reasons).
+
+    Rows missing a required column are rejected per column. Exact repeats
+    collapse; an id held by rows that differ (a comment found in two threads
+    with other content) has no single newest row, so all its rows are
+    rejected as a key conflict rather than picked at random.
+    """
+    parts = []
+    kept = {}
+    for name, df, required in (("submissions", posts, S.REQUIRED_POST),
+                               ("comments", comments, S.REQUIRED_COMMENT)):
+        parts.append(stores.quarantine(df, required, name, order=None))
+        ok = stores.accepted(df, required).distinct()
+        clash = ok.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
+        parts.append(clash.select(F.lit(name).alias("table_name"), "id",
+                                  F.lit(None).cast("long").alias("retrieved_on"),
+                                  F.lit("key_conflict").alias("reason")))
+        kept[name] = ok.join(clash, "id", "left_anti")
+    rejected = parts[0]
+    for part in parts[1:]:
+        rejected = rejected.unionByName(part)
+    return kept["submissions"], kept["comments"], rejected
 
 
 def raw_store(history: DataFrame, kind: str) -> DataFrame:
