@@ -3,10 +3,10 @@
 Documents with the same shingle set are collapsed first, so copies of one text
 cost one signature. Sets that share a band key are candidates. A band bucket may
 hold very many sets, and comparing all its pairs would grow with the square of its
-size. So each set is first compared with its bucket's smallest member only, which
-groups a family of copies in linear time. Pairs still in question are those between
-different groups of one bucket, and only those are compared afterwards.
-Every link is confirmed on the full shingle sets.
+size. So each set is first compared with one member of its bucket only, the one that meets
+most other sets, which groups a family of copies in linear time. Pairs still in question are those between
+different groups of one bucket. Of those, only pairs leave the bucket that could be similar
+enough given how many shingles each has to itself. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 #: Signature values per band. 25 bands of 5 miss one pair in two million at a similarity of 0.85.
 BAND_ROWS = 5
 #: Rows hashed at once; with long texts fewer.
-CHUNK_ROWS, CHUNK_CHARS = 1000, 2_000_000
+CHUNK_ROWS, CHUNK_CHARS = 1000, 500_000
 
 
 def text_chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
@@ -52,6 +52,14 @@ def _distinct(elements: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) > 1 else own
 
 
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    """Arrays of 64-bit numbers as a list column."""
+    bounds = np.zeros(len(rows) + 1, np.int32)
+    np.cumsum([len(r) for r in rows], out=bounds[1:])
+    flat = np.concatenate(rows) if rows else np.empty(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat.view(np.int64)))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """id, row_key, text -> id, row_key, n_shingles, key of the set, band keys."""
     for whole in batches:
@@ -62,10 +70,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
             bands = band_keys(signatures(elements, bounds), BAND_ROWS).astype(np.int64)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.arange(len(bands) + 1) * bands.shape[1], pa.int32()), pa.array(bands.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists],
+                [batch["id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), _lists(list(bands))],
                 names=["id", "row_key", "n_shingles", "node", "bands"])
 
 
@@ -74,47 +80,34 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in text_chunks(whole, "text"):
             elements, bounds = shingles(*word_hashes(*text_buffers(batch["text"])), SHINGLE_WORDS)
-            packed = [own.tobytes() for own in _distinct(elements, bounds)]
-            keys = [hashlib.blake2b(p, digest_size=16).digest() for p in packed]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array(packed, pa.binary())], names=["node", "elements"])
+            distinct = list(_distinct(elements, bounds))
+            keys = [hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in distinct]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), _lists(distinct)], names=["node", "elements"])
 
 
 @F.arrow_udf(T.LongType())
 def shared_elements(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Size of the intersection of two packed sets."""
+    """Size of the intersection of two sets."""
     out = []
     for x, y in zip(a, b):
-        both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
+        both = np.concatenate([x.values.to_numpy(), y.values.to_numpy()])
         both.sort()
         out.append(int(np.count_nonzero(both[1:] == both[:-1])))
     return pa.array(out, pa.int64())
 
 
-class _Links:
-    """Confirms candidate pairs of sets on their full elements."""
-
-    def __init__(self, docs: DataFrame, sets: DataFrame, work: WorkDir, percent: int):
-        self.docs, self.sets, self.work, self.percent = docs, sets, work, percent
-
-    def confirm(self, pairs: DataFrame, label: str) -> DataFrame:
-        """The pairs (a, b) with 100 * intersection >= percent * union."""
-        size = lambda side: self.sets.select(
-            F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("row_key").alias(f"row_{side}"))
-        could = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * self.percent
-        pairs = self.work.write(
-            pairs.distinct().join(size("a"), "a").join(size("b"), "b").filter(could), f"{label}-pairs")
-        wanted = pairs.select(F.explode(F.array("row_a", "row_b")).alias("row_key")).distinct()
-        elements = self.work.write(
-            self.docs.join(wanted, "row_key", "left_semi").select("text")
-            .mapInArrow(_full_sets, "node binary, elements binary").dropDuplicates(["node"]), f"{label}-sets")
-        side = lambda name: elements.toDF(name, f"set_{name}")
-        shared = (
-            pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", "n_a", "n_b", shared_elements("set_a", "set_b").alias("shared"))
-        )
-        return shared.filter(
-            F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * self.percent).select("a", "b")
+def could_link(n_a: Column, common_a: Column, n_b: Column, common_b: Column, percent: int) -> Column:
+    """Can two sets of these sizes be similar enough, sharing at most what each has in common with any other set?"""
+    most = F.least(common_a, common_b)
+    return most * 100 >= (n_a + n_b - most) * percent
+
+
+def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) with 100 * intersection >= percent * union, by their full sets."""
+    side = lambda name: full.select(F.col("node").alias(name), F.col("elements").alias(f"set_{name}"))
+    shared = pairs.distinct().join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", (F.size("set_a") + F.size("set_b")).alias("both"), shared_elements("set_a", "set_b").alias("shared"))
+    return shared.filter(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
@@ -139,28 +132,44 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         described.filter("node is not null").groupBy("node").agg(
             F.min("id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
             F.first("bands").alias("bands")), "sets")
-    links = _Links(keyed, sets, work, percent)
 
     members = sets.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
-    members = work.write(members.join(shared.filter("centre <> other").select("band", "centre"), "band"), "members")
-    near_centre = links.confirm(
-        members.filter("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")), "centre")
+    several = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = work.write(members.join(several, "band"), "members")
+    wanted = members.select("node").distinct().join(sets, "node").select("row_key")
+    full = work.write(
+        keyed.join(wanted, "row_key", "left_semi").select("text")
+        .mapInArrow(_full_sets, "node binary, elements array<long>").dropDuplicates(["node"]), "full")
+    # Elements that no other of these sets has can't be shared, which rules out most pairs without comparing them.
+    alone = full.select("node", F.explode("elements").alias("element")).groupBy("element").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    # A family's original meets more copies than they meet each other, so it is the best one to compare them with.
+    meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
+    sizes = work.write(
+        full.select("node", F.size("elements").cast("long").alias("size")).join(alone, "node", "left").join(meets, "node")
+        .select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"), "meets"), "sizes")
+    members = members.select("band", "node").join(sizes, "node")
+    centres = members.groupBy("band").agg(F.max(F.struct("meets", "node", "size", "common")).alias("centre"))
+    members = work.write(members.join(centres, "band").filter(F.col("node") != F.col("centre.node")), "centred")
+    near_centre = _linked(
+        members.filter(could_link(*map(F.col, ("size", "common", "centre.size", "centre.common")), percent))
+        .select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b")), full, percent)
     families = connected_components(near_centre, work, "families")
 
     # Buckets that still hold several families: compare across them, the bucket's largest one only with the others.
     placed = members.join(families.toDF("node", "root"), "node", "left").select(
-        "band", "node", "centre", F.coalesce("root", "node").alias("family"))
+        "band", "node", "size", "common", F.coalesce("root", "node").alias("family"))
     counts = placed.groupBy("band", "family").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("band").agg(
         F.max_by("family", F.struct("n", "family")).alias("largest"), F.count("*").alias("families")).filter("families > 1")
     placed = work.write(placed.join(mixed.select("band", "largest"), "band"), "placed")
-    others = placed.filter("family <> largest").select("band", F.col("node").alias("x"), F.col("family").alias("of_x"))
-    across = placed.join(others, "band").filter(
-        (F.col("family") != F.col("of_x")) & ((F.col("family") == F.col("largest")) | (F.col("node") < F.col("x")))
-        & (F.col("node") != F.col("centre")) & (F.col("x") != F.col("centre"))
-    ).select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
-    between = links.confirm(across, "across")
+    others = placed.filter("family <> largest").toDF("in_band", "x", "x_size", "x_common", "x_family", "x_largest")
+    across = placed.join(
+        others, (F.col("band") == F.col("in_band")) & (F.col("family") != F.col("x_family"))
+        & ((F.col("family") == F.col("largest")) | (F.col("node") < F.col("x")))
+        & could_link(*map(F.col, ("size", "common", "x_size", "x_common")), percent))
+    between = _linked(
+        across.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")), full, percent)
     groups = connected_components(families.union(between), work, "groups")
 
     of_set = sets.join(groups, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))

@@ -72,3 +72,4 @@ def band_keys(values: np.ndarray, rows: int) -> np.ndarray:
             key = mix(key * np.uint64(0x2545F4914F6CDD1D) + values[:, b * rows + k].astype(np.uint64))
         keys[:, b] = key
     return keys
+
