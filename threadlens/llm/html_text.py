@@ -1,10 +1,9 @@
 """Main text of web pages by site template removal.
 
 What a site repeats around its articles is found by counting: every element
-outside the article is reduced to a hash of its subtree (tags, classes and how its
-children nest, with runs of alike children counted once), and Spark counts on how many pages of
-each host it occurs. Subtrees that recur on many pages are template and are
-deleted. Elements whose tag or class already says what they are (navigation, adverts,
+outside the article is reduced to a hash of its subtree (tags, classes, text and how they
+nest), and Spark counts on how many pages of each host it occurs; copies of a page count
+once. Subtrees that recur on many pages are template and are deleted. Elements whose tag or class already says what they are (navigation, adverts,
 forms, comments, scripts ...) go on every page, so a host with few pages is clean too.
 
 The article itself (`article`, `main`, or their roles) is never matched against the
@@ -78,10 +77,9 @@ class PageReader(HTMLParser):
         self.hidden -= self.furniture(element)
         shape = f"<{element.tag} {element.name}>" + "".join(element.shape)
         digest = hashlib.blake2b(shape.encode(), digest_size=8).hexdigest()
-        if not element.main:
+        if not element.main and element.tag not in ("html", "body"):
             self.hashes[element.number] = digest
-        if self.stack[-1].shape[-1:] != [digest]:
-            self.stack[-1].shape.append(digest)
+        self.stack[-1].shape.append(digest)
 
     @staticmethod
     def furniture(element: _Element) -> bool:
@@ -121,12 +119,13 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        self.stack[-1].shape.append(SPACE.sub(" ", data))
         if not self.hidden:
             self.parts.append(data)
 
 
-def read_page(html: str) -> tuple[list[tuple[str, list[str]]], list[str]]:
-    """Blocks outside furniture, each with the hashes of the elements around it, and all hashes of the page.
+def read_page(html: str) -> tuple[list[tuple[str, list[str]]], list[str], str]:
+    """Blocks outside furniture with the hashes of the elements around them, all hashes, and one of the whole page.
 
     If the page has an article, only its blocks are main text.
     """
@@ -134,9 +133,10 @@ def read_page(html: str) -> tuple[list[tuple[str, list[str]]], list[str]]:
     page.feed(html)
     page.close()
     only_main = any(main for *_, main in page.blocks)
-    blocks = [(text, [h for n in around if (h := page.hashes[n])]) for text, around, main in page.blocks
-              if main or not only_main]
-    return blocks, sorted({h for h in page.hashes if h})
+    blocks = [(text, [] if main else [h for n in around if (h := page.hashes[n])])
+              for text, around, main in page.blocks if main or not only_main]
+    whole = hashlib.blake2b("".join(page.stack[0].shape).encode(), digest_size=8).hexdigest()
+    return blocks, sorted({h for h in page.hashes if h}), whole
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,9 +147,10 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pages = [read_page(h or "") for h in batch["html"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["id"], batch["url"], batch["host"],
-                 pa.array([[{"text": t, "around": a} for t, a in blocks] for blocks, _ in pages], pa.list_(block)),
-                 pa.array([hashes for _, hashes in pages], pa.list_(pa.string()))],
-                names=["key", "id", "url", "host", "blocks", "hashes"])
+                 pa.array([[{"text": t, "around": a} for t, a in blocks] for blocks, *_ in pages], pa.list_(block)),
+                 pa.array([hashes for _, hashes, _ in pages], pa.list_(pa.string())),
+                 pa.array([whole for *_, whole in pages], pa.string())],
+                names=["key", "id", "url", "host", "blocks", "hashes", "page"])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -166,10 +167,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                         F.col(url_col).cast("string").alias("url"), host.alias("host"), F.col(html_col).alias("html"))
     parsed = work.write(rows.mapInArrow(
         _parse, f"key long, id {dict(rows.dtypes)['id']}, url string, host string, "
-                "blocks array<struct<text: string, around: array<string>>>, hashes array<string>"), "pages")
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
+                "blocks array<struct<text: string, around: array<string>>>, hashes array<string>, page string"), "pages")
+    sizes = parsed.groupBy("host").agg(F.count_distinct("page").alias("pages"))
     template = (
-        parsed.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
+        parsed.select("host", "page", F.explode("hashes").alias("hash")).distinct()
+        .groupBy("host", "hash").agg(F.count("*").alias("n"))
         .filter(F.col("n") >= least_pages).join(sizes, "host").filter(F.col("n") >= F.col("pages") * least_share)
         .select("host", "hash")
     )
