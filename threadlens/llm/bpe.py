@@ -35,7 +35,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 #: A space beside other white space, or at the end.
 SPACE_RUN = re.compile(r" (?:\s|$|(?<=\s\s))")
 #: Words in each table of a worker, about 150 bytes each.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Label lengths to try where no longer label begins.
 SHORT = (2, 1)
 
