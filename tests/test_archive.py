@@ -40,3 +40,18 @@ def test_deep_reply_chain_is_flattened_with_depths(spark):
     got = archive.replies(threads).selectExpr("post_name", "depth", "variant_get(v, '$.id', 'string') AS id")
     rows = sorted((r.depth, r.id) for r in got.collect())
     assert rows == [(d, f"c{d}") for d in range(1, depth + 1)]
+
+
+def test_deep_threads_half_characters_and_threads_without_replies(spark):
+    # Threads made up for this test; one body ends in half an emoji.
+    reply = '{"id": "c", "name": "t1_c", "body": "cut \\ud83d", "replies": %s}'
+    deep = "[]"
+    for _ in range(2000):
+        deep = "[" + reply % deep + "]"
+    lines = ['{"name": "t3_deep", "retrieved_on": 1, "replies": %s}' % deep, '{"name": "t3_none", "retrieved_on": 1}', "no json"]
+    parsed = archive.parsed_lines(spark.createDataFrame([(x,) for x in lines], "record string").repartition(3))
+    threads = archive.newest_per_post(parsed)
+    assert {r.name for r in threads.select("name").collect()} == {"t3_deep", "t3_none"}
+    rows = archive.replies(threads)
+    assert rows.count() == 2000 and rows.agg({"depth": "max"}).first()[0] == 2000
+    assert archive.comment_rows(rows).select("body").first()[0] == "cut \ufffd"

@@ -44,3 +44,13 @@ def test_ancestry_matches_walking_parent_links(spark):
     assert got == brute(parents)
     stats = {r.root: r for r in trees.depth_stats(trees.ancestry(df)).collect()}
     assert stats["t3_deep"].max_depth == 300 and stats["t3_deep"].deepest_comment == "t1_chain299"
+
+
+def test_a_cycle_ends_the_walk(spark, tmp_path):
+    from threadlens.sources.staging import WorkDir
+
+    rows = [("t1_a", "t1_b"), ("t1_b", "t1_a"), ("t1_c", "t3_x"), ("t1_d", "t1_c")]
+    work = WorkDir(spark, "cycle", str(tmp_path))
+    got = {r.id: r.depth for r in trees.ancestry(spark.createDataFrame(rows, "name string, parent_id string"), work).collect()}
+    assert got == {"t1_a": None, "t1_b": None, "t1_c": 1, "t1_d": 2}
+    assert len(list(tmp_path.glob("ancestry_round_*"))) <= 4

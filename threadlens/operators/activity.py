@@ -140,7 +140,7 @@ def first_response_latency(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def flair_engagement(scored: DataFrame) -> DataFrame:
     """Per trimmed link flair ('(none)' when missing): posts, scored posts,
     mean score and nearest-rank median upvotes."""
-    trimmed = F.trim(F.col("link_flair_text"))
+    trimmed = F.regexp_replace("link_flair_text", r"^\s+|\s+$", "")
     flair = F.when(trimmed.isNull() | (trimmed == ""), F.lit("(none)")).otherwise(trimmed)
     s = scored.select(flair.alias("flair"), "score_adjusted", "upvotes")
     g = s.groupBy("flair").agg(

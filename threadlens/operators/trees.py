@@ -15,7 +15,6 @@ that would otherwise grow with every round.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +29,8 @@ def _initial(comments: DataFrame) -> DataFrame:
     return comments.select(
         F.col("name").alias("id"),
         F.when(top_level, F.lit(None)).otherwise(F.col("parent_id")).alias("ptr"),
-        F.lit(1).alias("steps"),
-        F.when(top_level, F.lit(1)).alias("depth"),
+        F.lit(1).cast("long").alias("steps"),
+        F.when(top_level, F.lit(1).cast("long")).alias("depth"),
         F.when(top_level, F.col("name")).alias("top"),
         F.when(top_level, F.col("parent_id")).alias("root"),
         top_level.alias("done"),
@@ -67,7 +66,7 @@ def _jump(state: DataFrame) -> DataFrame:
     return settled.unionByName(stepped)
 
 
-def ancestry(comments: DataFrame, work: WorkDir | None = None, max_rounds: int | None = None) -> DataFrame:
+def ancestry(comments: DataFrame, work: WorkDir | None = None) -> DataFrame:
     """(id, depth, top_comment, root) for every current comment.
 
     `comments` needs name and parent_id, one row per comment. Detached
@@ -76,12 +75,12 @@ def ancestry(comments: DataFrame, work: WorkDir | None = None, max_rounds: int |
     spark = comments.sparkSession
     work = work or WorkDir(spark, "ancestry")
     state = work.write(_initial(comments), "ancestry_round_0")
-    n = state.count()
-    rounds = max_rounds or (int(math.log2(max(n, 2))) + 2)
-    for i in range(1, rounds + 1):
-        if state.where(~F.col("done") & F.col("ptr").isNotNull()).isEmpty():
-            break
+    unsettled = state.where(~F.col("done") & F.col("ptr").isNotNull())
+    before, left, i = None, unsettled.count(), 0
+    while left and left != before:  # a round that settles no comment leaves only cycles
+        i += 1
         state = work.write(_jump(state), f"ancestry_round_{i}")
+        before, left = left, state.where(~F.col("done") & F.col("ptr").isNotNull()).count()
     return state.select(
         "id",
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),

@@ -10,8 +10,10 @@ every reply object (without its own `replies`) as JSON text with its depth.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -63,14 +65,43 @@ def clean_record(v: Column, schema: T.StructType) -> list[Column]:
     return [clean_field(v, f) for f in schema.fields]
 
 
+HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
+
+def _to_json(node: dict) -> str:
+    """A record as JSON without its replies; half of a surrogate pair becomes U+FFFD."""
+    flat = {k: v for k, v in node.items() if k != "replies"}
+    return HALF_CHARACTER.sub("\ufffd", json.dumps(flat, ensure_ascii=False))
+
+
+def _load(record: str | None) -> dict | None:
+    """The object that an archive line holds, if it holds one."""
+    try:
+        root = json.loads(record) if record else None
+    except (ValueError, RecursionError):
+        return None
+    return root if isinstance(root, dict) else None
+
+
+def post_fields(record: str) -> Column:
+    """The line's own fields as JSON, without the replies below it."""
+
+    @F.pandas_udf("string")
+    def fields(records: pd.Series) -> pd.Series:
+        return records.map(lambda r: None if (root := _load(r)) is None else _to_json(root))
+
+    return fields(record)
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Distinct archive lines with their top-level keys.
 
     Columns: record (the line unchanged), v (variant), name, subreddit,
-    created_utc (whole seconds) and retrieved_on. Unparsable lines get a NULL
+    created_utc (whole seconds) and retrieved_on. The variant leaves out the
+    replies, so threads may nest to any depth. Unparsable lines get a NULL
     variant.
     """
-    v = F.try_parse_json("record")
+    v = F.try_parse_json(post_fields("record"))
     return lines.select("record").distinct().select("record", v.alias("v")).select(
         "record",
         "v",
@@ -106,23 +137,14 @@ REPLY_SCHEMA = T.StructType([
 ])
 
 
-def _walk(record: str | None, post_name: str | None):
+def _walk(record: str | None) -> Iterator[tuple[int, str]]:
     """Yield (depth, reply JSON without `replies`) for every reply object."""
-    try:
-        root = json.loads(record) if record else None
-    except ValueError:
-        return
-    if not isinstance(root, dict):
-        return
-    stack = [(1, r) for r in reversed(_children(root))]
+    stack = [(1, r) for r in reversed(_children(_load(record) or {}))]
     while stack:
         depth, node = stack.pop()
-        if not isinstance(node, dict):
-            continue
-        kids = _children(node)
-        flat = {k: v for k, v in node.items() if k != "replies"}
-        yield depth, json.dumps(flat, ensure_ascii=False)
-        stack.extend((depth + 1, r) for r in reversed(kids))
+        if isinstance(node, dict):
+            yield depth, _to_json(node)
+            stack.extend((depth + 1, r) for r in reversed(_children(node)))
 
 
 def _children(node: dict) -> list:
@@ -130,15 +152,16 @@ def _children(node: dict) -> list:
     return kids if isinstance(kids, list) else []
 
 
+#: Replies handed on at once.
+CHUNK_REPLIES = 10_000
+
+
 def _flatten_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        names, depths, replies = [], [], []
-        for record, name in zip(batch["record"], batch["name"]):
-            for depth, reply in _walk(record, name):
-                names.append(name)
-                depths.append(depth)
-                replies.append(reply)
-        yield pd.DataFrame({"post_name": names, "depth": depths, "reply": replies})
+        found = ((name, depth, reply) for record, name in zip(batch["record"], batch["name"])
+                 for depth, reply in _walk(record))
+        while rows := list(islice(found, CHUNK_REPLIES)):
+            yield pd.DataFrame(rows, columns=["post_name", "depth", "reply"])
 
 
 def replies(threads: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ shared cluster store (HDFS, object stores) work the same as local ones."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,23 +24,26 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    names = (str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(n for n in names if not n.endswith(".part"))
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file that must not exist yet; False when it already does.
 
-    Used for commit records: a record, once written, is never rewritten.
+    Used for commit records: a record, once written, is never rewritten. It
+    appears under its name only when complete, so a crash leaves none half written.
     """
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         return False
-    out = fs.create(p, False)
+    _, part = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    return bool(fs.rename(part, p))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
