@@ -20,6 +20,18 @@ def made_up_documents():
         copy = list(base)
         copy[rnd.randrange(120)] = word()
         rows.append((10 + i, " ".join(copy)))
+    sentence = [word() for _ in range(6)]
+    for i in range(60):  # copies edited too much to be near the text itself, though some are near each other
+        copy = list(base)
+        for _ in range(4):
+            copy[rnd.randrange(120)] = word()
+        if i % 3:
+            at = 20 * (i % 5)
+            copy[at:at] = sentence
+        rows.append((500 + i, " ".join(copy)))
+        if i % 4 == 0:
+            copy[rnd.randrange(len(copy))] = word()
+            rows.append((600 + i, " ".join(copy)))
     rows += [(100 + i, " ".join(base)) for i in range(60)] + [(200, "\n".join(base) + " "), (None, " ".join(base))]
     rows += [(300 + i, " ".join(word() for _ in range(30))) for i in range(30)]
     rows += [(400, "x" * 300_000), (401, "x" * 300_000 + "y"), (402, " ".join(base * 200)), (4, "one two")]

@@ -3,16 +3,20 @@
 Documents with the same shingle set are collapsed first, so copies of one text
 cost one signature. Sets that share a band key are candidates. A band bucket may
 hold very many sets, and comparing all its pairs would grow with the square of its
-size. So each set is first compared with one member of its bucket only, the one that meets
-most other sets, which groups a family of copies in linear time. Pairs still in question are those between
-different groups of one bucket. Of those, only pairs leave the bucket that could be similar
-enough given how many shingles each has to itself. Every link is confirmed on the full shingle sets.
+size. So each set is compared with one member of its bucket only, its centre: the one that
+meets most other sets. That groups a family of copies in linear time and tells what each
+set holds beyond its centre. Two sets of a bucket that are still in different groups can
+be similar in two ways: they share something that the centre lacks, and meet in a join on
+that, or what each shares with the centre is enough, which sizes alone mostly rule out.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -96,20 +100,49 @@ def shared_elements(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.int64())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def elements_beyond(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The elements of a set that another one lacks."""
+    return _lists([np.setdiff1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True) for x, y in zip(a, b)])
+
+
 def could_link(n_a: Column, common_a: Column, n_b: Column, common_b: Column, percent: int) -> Column:
     """Can two sets of these sizes be similar enough, sharing at most what each has in common with any other set?"""
     most = F.least(common_a, common_b)
     return most * 100 >= (n_a + n_b - most) * percent
 
 
+def _with_sets(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """`pairs` (a, b) with the full set of each side."""
+    side = lambda name: full.select(F.col("node").alias(name), F.col("elements").alias(f"set_{name}"))
+    return pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+
+
 def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) with 100 * intersection >= percent * union, by their full sets."""
-    side = lambda name: full.select(F.col("node").alias(name), F.col("elements").alias(f"set_{name}"))
-    shared = pairs.distinct().join(side("a"), "a").join(side("b"), "b").select(
+    shared = _with_sets(pairs, full).select(
         "a", "b", (F.size("set_a") + F.size("set_b")).alias("both"), shared_elements("set_a", "set_b").alias("shared"))
     return shared.filter(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b")
 
 
+def _across_families(placed: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Pairs of nodes that agree in `keys`, are of different families and could be linked.
+
+    `placed` has node, size, family and `most`, the most elements a node can share with another one here.
+    The largest family of a key is compared only with the others, and keys with one family with nothing.
+    """
+    counts = placed.groupBy(*keys, "family").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy(*keys).agg(
+        F.max_by("family", F.struct("n", "family")).alias("largest"), F.count("*").alias("families")).filter("families > 1")
+    one = placed.join(mixed, keys).select(*keys, "node", "size", "most", "family", "largest")
+    others = one.filter("family <> largest").select(*keys, *(F.col(c).alias(f"x_{c}") for c in ("node", "size", "most", "family")))
+    same = [one[k] == others[k] for k in keys]
+    across = one.join(others, reduce(and_, same) & (F.col("family") != F.col("x_family"))
+                      & ((F.col("family") == F.col("largest")) | (F.col("node") < F.col("x_node")))
+                      & could_link(*map(F.col, ("size", "most", "x_size", "x_most")), percent))
+    return across.select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
                           with_row_key: bool = False) -> DataFrame:
     """The group of similar texts of every row.
@@ -147,29 +180,39 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
     sizes = work.write(
         full.select("node", F.size("elements").cast("long").alias("size")).join(alone, "node", "left").join(meets, "node")
-        .select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"), "meets"), "sizes")
-    members = members.select("band", "node").join(sizes, "node")
-    centres = members.groupBy("band").agg(F.max(F.struct("meets", "node", "size", "common")).alias("centre"))
-    members = work.write(members.join(centres, "band").filter(F.col("node") != F.col("centre.node")), "centred")
-    near_centre = _linked(
-        members.filter(could_link(*map(F.col, ("size", "common", "centre.size", "centre.common")), percent))
-        .select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b")), full, percent)
+        .select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"), "meets")
+        .filter(F.col("common") * 100 >= F.col("size") * percent), "sizes")
+    members = work.write(members.select("band", "node").join(sizes, "node"), "open-members")
+    centres = members.groupBy("band").agg(F.max(F.struct("meets", "node")).alias("centre"))
+    around = members.join(centres, "band").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
+    compared = work.write(
+        _with_sets(around.filter("a <> b"), full)
+        .select(F.col("a").alias("node"), F.col("b").alias("centre"), F.size("set_a").cast("long").alias("size"),
+                F.size("set_b").cast("long").alias("centre_size"), elements_beyond("set_a", "set_b").alias("beyond"))
+        .withColumn("within", F.col("size") - F.size("beyond")), "compared")
+    near_centre = compared.filter(
+        could_link(*map(F.col, ("size", "within", "centre_size", "within")), percent)).select("node", "centre")
     families = connected_components(near_centre, work, "families")
 
-    # Buckets that still hold several families: compare across them, the bucket's largest one only with the others.
-    placed = members.join(families.toDF("node", "root"), "node", "left").select(
-        "band", "node", "size", "common", F.coalesce("root", "node").alias("family"))
-    counts = placed.groupBy("band", "family").agg(F.count("*").alias("n"))
-    mixed = counts.groupBy("band").agg(
-        F.max_by("family", F.struct("n", "family")).alias("largest"), F.count("*").alias("families")).filter("families > 1")
-    placed = work.write(placed.join(mixed.select("band", "largest"), "band"), "placed")
-    others = placed.filter("family <> largest").toDF("in_band", "x", "x_size", "x_common", "x_family", "x_largest")
-    across = placed.join(
-        others, (F.col("band") == F.col("in_band")) & (F.col("family") != F.col("x_family"))
-        & ((F.col("family") == F.col("largest")) | (F.col("node") < F.col("x")))
-        & could_link(*map(F.col, ("size", "common", "x_size", "x_common")), percent))
-    between = _linked(
-        across.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")), full, percent)
+    # The centre has changes of its own: what most of the others hold instead counts as part of the centre too.
+    around = compared.groupBy("centre").agg(F.count("*").alias("others"))
+    usual = compared.select("centre", F.explode("beyond").alias("element")).groupBy("centre", "element").agg(
+        F.count("*").alias("n")).join(around, "centre").filter("n * 2 > others and others > 2").groupBy("centre").agg(
+        F.collect_list("element").alias("usual"))
+    rest = F.when(F.col("usual").isNull(), F.col("beyond")).otherwise(F.array_except("beyond", "usual"))
+    placed = work.write(
+        compared.join(usual, "centre", "left").join(families.toDF("node", "root"), "node", "left")
+        .select("centre", "node", "size", F.coalesce("root", "node").alias("family"), rest.alias("beyond"))
+        .withColumn("within", F.col("size") - F.size("beyond")), "placed")
+    beyond = placed.select("centre", "node", "family", "size", F.explode("beyond").alias("element")).join(
+        sizes.select("node", F.col("common").alias("most")), "node")
+    # Without a common element beyond the centre, two sets share at most what each has within it.
+    smallest = placed.groupBy("centre").agg(F.min("size").alias("smallest"))
+    within = placed.join(smallest, "centre").withColumn("most", F.col("within")).filter(
+        could_link(*map(F.col, ("size", "most", "smallest", "most")), percent))
+    candidates = _across_families(beyond, ["centre", "element"], percent).union(
+        _across_families(within, ["centre"], percent))
+    between = _linked(work.write(candidates.distinct(), "candidates"), full, percent)
     groups = connected_components(families.union(between), work, "groups")
 
     of_set = sets.join(groups, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
