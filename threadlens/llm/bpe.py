@@ -247,7 +247,7 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = worker_encoder(vocabulary)
-        return id_lists([encoder.packed(t or "") for t in texts.to_pylist()])
+        return id_lists([encoder.packed(t.as_py() or "") for t in texts])
 
     return ids(text)
 
