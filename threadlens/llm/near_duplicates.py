@@ -197,7 +197,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # The centre has changes of its own: what most of the others hold instead counts as part of the centre too.
     around = compared.groupBy("centre").agg(F.count("*").alias("others"))
     usual = compared.select("centre", F.explode("beyond").alias("element")).groupBy("centre", "element").agg(
-        F.count("*").alias("n")).join(around, "centre").filter("n * 2 > others and others > 2").groupBy("centre").agg(
+        F.count("*").alias("n")).filter("n > 1").join(around, "centre").filter("n * 2 > others and others > 2").groupBy("centre").agg(
         F.collect_list("element").alias("usual"))
     rest = F.when(F.col("usual").isNull(), F.col("beyond")).otherwise(F.array_except("beyond", "usual"))
     placed = work.write(
