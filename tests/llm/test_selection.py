@@ -112,3 +112,19 @@ def test_page_text(spark, article):
     # Outside an article, a paragraph that all pages share is template too.
     assert got[7] == "T7\nText & more 7" + "\nEnd" * article
     assert got[90] == "" and got[91] == "plain < text"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<form id=f><div class='header'>Site</div><p>Main text of the page</form>", "Main text of the page"),
+    ("<div class='content no-sidebar'><p>Main text</div>", "Main text"),
+    ("<div class='page-header-fixed'><nav>Home</nav><p>Main text</div>", "Main text"),
+    ("<div class='search'><article><h2 id='related-work'>Related work</h2><p>Main text</article></div>", "Related work\nMain text"),
+    ("<main><div class='search'><article>Main text</article></div></main>", "Main text"),
+    ("<article><header><h1>Title</h1></header><p>Text<div class='share'>Send</div></article>", "Title\nText"),
+    ("<main><p>Text<div class='comments-area'><article class='comment-body'>Hi</article></div></main>", "Text"),
+    ("<article><p>Text</article><div id=comments><article class='comment-body'>Hi</article></div>", "Text"),
+    ("<main><p>Text</main><aside><article>Teaser</article></aside><div class='site-footer'>(c)</div>", "Text"),
+])
+def test_names_hide_furniture_but_not_the_main_text(html, text):
+    # Pages made up for this test.
+    assert "\n".join(block for block, *_ in html_text.read_page(html)[0]) == text

@@ -4,7 +4,8 @@ What a site repeats around its articles is found by counting: every element
 outside the article is reduced to a hash of its subtree (tags, classes, text and how they
 nest), and Spark counts on how many pages of each host it occurs; copies of a page count
 once. Subtrees that recur on many pages are template and are deleted. Elements whose tag or class already says what they are (navigation, adverts,
-forms, comments, scripts ...) go on every page, so a host with few pages is clean too.
+forms, comments, scripts ...) go on every page, so a host with few pages is clean too. Names can mislead: an article ends
+the hiding that elements around it began, and a form or a box with a mere hint in its name stays if it holds most of the page's text.
 
 The article itself (`article`, `main`, or their roles) is never matched against the
 template: articles are built alike, and their passages may rightly recur.
@@ -24,16 +25,20 @@ from pyspark.sql import functions as F
 from threadlens.sources.staging import WorkDir
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is never main text.
-FURNITURE = frozenset("nav header footer aside form script style noscript template iframe button select textarea "
-                      "dialog menu svg head object canvas audio video".split())
+#: Elements whose text is never main text, even where an article lies in them by mistake.
+UNSEEN = frozenset("script style noscript template iframe button select textarea dialog menu svg head object canvas audio "
+                   "video".split())
+#: Elements around the main text. An article in one of them is a teaser, but `main` is not.
+BESIDE = frozenset("nav footer aside".split())
 #: Elements that stand within a line; all others begin and end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr img".split())
-#: Words of a class, id or role that mark furniture.
-NAMED = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice\w*|popup|modal|"
-                   r"nav|navbar|navigation|menu\w*|breadcrumbs?|sidebar|side-?bar|widget\w*|complementary|header|masthead|"
-                   r"footer|contentinfo|comments?|disqus|respond|related|share|social|newsletter|subscribe|search)(?:$|[^a-z])")
+_WORDS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice\w*|popup|modal|"
+          r"nav|navbar|navigation|menu\w*|breadcrumbs?|sidebar|side-?bar|widget\w*|complementary|header|masthead|"
+          r"footer|contentinfo|comments?|disqus|respond|related|share|social|newsletter|subscribe|search)")
+#: A class, id or role that names furniture, and one that has such a word in it, unless it says that there is none or one beside.
+NAMED = re.compile(_WORDS + r"|comments?[-_]\w+")
+HINTED = re.compile(r"(?!(?:no|has|with|without|hide)[-_])(?:.*[^a-z])?" + _WORDS + r"(?:[^a-z].*)?")
 ARTICLE = frozenset({"article", "main"})
 #: Open elements that a start tag ends: paragraphs by any block, list items and cells by their like.
 ENDED_BY_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -42,11 +47,15 @@ SPACE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "name", "shape", "number", "main")
+    __slots__ = ("tag", "name", "shape", "number", "main", "hidden", "guesses")
 
     def __init__(self, tag: str, name: str, number: int, main: bool):
         self.tag, self.name, self.number, self.main = tag, name, number, main
         self.shape: list[str] = []
+        #: How firmly its text is hidden: 0 not, 1 until an article, 2 until `main`, 3 for good.
+        self.hidden = 0
+        #: Elements around it that are furniture unless they hold most of the page's text.
+        self.guesses: tuple[int, ...] = ()
 
 
 class PageReader(HTMLParser):
@@ -57,33 +66,66 @@ class PageReader(HTMLParser):
         self.stack = [_Element("", "", 0, False)]
         self.hashes: list[str | None] = [None]
         self.blocks: list[tuple[str, list[int], bool]] = []
+        self.guesses: list[tuple[int, ...]] = []
         self.parts: list[str] = []
-        self.hidden = 0
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
             self.blocks.append((text, [e.number for e in self.stack[1:]], self.stack[-1].main))
+            self.guesses.append(self.stack[-1].guesses)
 
     def close(self) -> None:
         super().close()
         self.end_block()
         while len(self.stack) > 1:
             self.pop()
+        held: dict[int, int] = {}
+        for (text, *_), guesses in zip(self.blocks, self.guesses):
+            for number in guesses:
+                held[number] = held.get(number, 0) + len(text)
+        most = sum(len(text) for text, *_ in self.blocks) / 2
+        self.blocks = [b for b, guesses in zip(self.blocks, self.guesses) if all(held[n] > most for n in guesses)]
 
     def pop(self) -> None:
         element = self.stack.pop()
-        self.hidden -= self.furniture(element)
         shape = f"<{element.tag} {element.name}>" + "".join(element.shape)
         digest = hashlib.blake2b(shape.encode(), digest_size=8).hexdigest()
         if not element.main and element.tag not in ("html", "body"):
             self.hashes[element.number] = digest
         self.stack[-1].shape.append(digest)
 
-    @staticmethod
-    def furniture(element: _Element) -> bool:
-        return element.tag in FURNITURE or element.tag not in ("html", "body", *ARTICLE) and bool(NAMED.search(element.name))
+    def hide(self, element: _Element, attrs: dict[str, str]) -> None:
+        """Settle whether the text of a new element is hidden, by what is around it and by its own tag and names."""
+        around, names = self.stack[-1], element.name.split()
+        element.hidden, element.guesses = around.hidden, around.guesses
+        starts = element.tag in ARTICLE or element.main and not around.main
+        if starts and not any(e.tag == "article" for e in self.stack):
+            # Comments are often marked up as articles.
+            if not any(n.startswith("comment") for n in names) and around.hidden <= (2 if element.tag == "main" else 1):
+                element.hidden, element.guesses = 0, ()
+            return
+        if element.tag in UNSEEN:
+            element.hidden = 3
+        elif element.tag in BESIDE:
+            element.hidden = max(element.hidden, 2)
+        elif element.tag in ("html", "body"):
+            return
+        elif element.main:
+            # Headings and sections have ids made of their titles, and an article's header has its title.
+            names = f"{attrs.get('class', '')} {attrs.get('role', '')}".split()
+            if any(map(NAMED.fullmatch, names)):
+                element.hidden = max(element.hidden, 1)
+            elif element.tag == "form":
+                element.guesses += (element.number,)
+        elif element.tag == "header" or any(map(NAMED.fullmatch, names)):
+            element.hidden = max(element.hidden, 1)
+        elif element.tag == "form" or any(map(HINTED.fullmatch, names)):
+            if element.tag in INLINE:
+                element.hidden = max(element.hidden, 1)
+            else:
+                element.guesses += (element.number,)
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag == "br":
@@ -100,12 +142,13 @@ class PageReader(HTMLParser):
             if at > 0 and self.stack[at].tag in ends:
                 while len(self.stack) > at:
                     self.pop()
-        named = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
-        main = self.stack[-1].main or tag in ARTICLE or named in ARTICLE
+        own = {k: v.lower() for k, v in attrs if k in ("class", "id", "role") and v}
+        named = " ".join(own.values())
+        main = self.stack[-1].main or tag in ARTICLE or named in ARTICLE or own.get("role") in ARTICLE
         element = _Element(tag, named, len(self.hashes), main)
+        self.hide(element, own)
         self.hashes.append(None)
         self.stack.append(element)
-        self.hidden += self.furniture(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -120,7 +163,7 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.stack[-1].shape.append(SPACE.sub(" ", data))
-        if not self.hidden:
+        if not self.stack[-1].hidden:
             self.parts.append(data)
 
 
