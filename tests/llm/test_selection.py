@@ -128,3 +128,16 @@ def test_page_text(spark, article):
 def test_names_hide_furniture_but_not_the_main_text(html, text):
     # Pages made up for this test.
     assert "\n".join(block for block, *_ in html_text.read_page(html)[0]) == text
+
+
+def test_template_is_counted_in_articles_and_on_large_hosts(spark):
+    # Pages made up for this test. A tenth of the host's pages without an article have one box in common.
+    def page(i):
+        if i % 2:
+            box = "<div><p>Part of a series</div>" if i % 10 == 1 else ""
+            return f"<div><h1>T{i}</h1><p>Text {i}</div>{box}"
+        return f"<div><p>Main text {i}</div><article><p>Teaser {i}<div>Our <b>letter</b></div></article>"
+    rows = [(i, "http://a.example/x", page(i)) for i in range(300)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"T{i}\nText {i}" if i % 2 else f"Main text {i}\nTeaser {i}" for i in range(300)}

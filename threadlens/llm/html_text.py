@@ -1,14 +1,14 @@
 """Main text of web pages by site template removal.
 
-What a site repeats around its articles is found by counting: every element
-outside the article is reduced to a hash of its subtree (tags, classes, text and how they
-nest), and Spark counts on how many pages of each host it occurs; copies of a page count
+What a site repeats on its pages is found by counting: every element, inside an article or
+not, is reduced to a hash of its subtree (tags, classes, text and how they
+nest), and Spark counts on how many pages of each host it occurs; pages with the same text count
 once. Subtrees that recur on many pages are template and are deleted. Elements whose tag or class already says what they are (navigation, adverts,
 forms, comments, scripts ...) go on every page, so a host with few pages is clean too. Names can mislead: an article ends
 the hiding that elements around it began, and a form or a box with a mere hint in its name stays if it holds most of the page's text.
 
-The article itself (`article`, `main`, or their roles) is never matched against the
-template: articles are built alike, and their passages may rightly recur.
+An article (`article`, `main`, or their roles) is a hint only: its plain passages may rightly recur, so
+they must do so on more pages to be template. Boxes in it go by the same count as those around it.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ _WORDS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notic
 NAMED = re.compile(_WORDS + r"|comments?[-_]\w+")
 HINTED = re.compile(r"(?!(?:no|has|with|without|hide)[-_])(?:.*[^a-z])?" + _WORDS + r"(?:[^a-z].*)?")
 ARTICLE = frozenset({"article", "main"})
+#: Elements of an article that are plain passages if they have no class, id or role, and what marks their hashes.
+PASSAGE, PLAIN = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre".split()), "p"
 #: Open elements that a start tag ends: paragraphs by any block, list items and cells by their like.
 ENDED_BY_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                  "th": {"td", "th"}, "option": {"option"}}
@@ -65,7 +67,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack = [_Element("", "", 0, False)]
         self.hashes: list[str | None] = [None]
-        self.blocks: list[tuple[str, list[int], bool]] = []
+        self.blocks: list[tuple[str, list[int]]] = []
         self.guesses: list[tuple[int, ...]] = []
         self.parts: list[str] = []
 
@@ -73,7 +75,7 @@ class PageReader(HTMLParser):
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
-            self.blocks.append((text, [e.number for e in self.stack[1:]], self.stack[-1].main))
+            self.blocks.append((text, [e.number for e in self.stack[1:]]))
             self.guesses.append(self.stack[-1].guesses)
 
     def close(self) -> None:
@@ -82,18 +84,19 @@ class PageReader(HTMLParser):
         while len(self.stack) > 1:
             self.pop()
         held: dict[int, int] = {}
-        for (text, *_), guesses in zip(self.blocks, self.guesses):
+        for (text, _), guesses in zip(self.blocks, self.guesses):
             for number in guesses:
                 held[number] = held.get(number, 0) + len(text)
-        most = sum(len(text) for text, *_ in self.blocks) / 2
+        most = sum(len(text) for text, _ in self.blocks) / 2
         self.blocks = [b for b, guesses in zip(self.blocks, self.guesses) if all(held[n] > most for n in guesses)]
 
     def pop(self) -> None:
         element = self.stack.pop()
         shape = f"<{element.tag} {element.name}>" + "".join(element.shape)
         digest = hashlib.blake2b(shape.encode(), digest_size=8).hexdigest()
-        if not element.main and element.tag not in ("html", "body"):
-            self.hashes[element.number] = digest
+        if element.tag not in ("html", "body"):
+            plain = element.main and element.tag in PASSAGE and not element.name
+            self.hashes[element.number] = PLAIN * plain + digest
         self.stack[-1].shape.append(digest)
 
     def hide(self, element: _Element, attrs: dict[str, str]) -> None:
@@ -168,18 +171,13 @@ class PageReader(HTMLParser):
 
 
 def read_page(html: str) -> tuple[list[tuple[str, list[str]]], list[str], str]:
-    """Blocks outside furniture with the hashes of the elements around them, all hashes, and one of the whole page.
-
-    If the page has an article, only its blocks are main text.
-    """
+    """Blocks outside furniture with the hashes of the elements around them, all hashes, and one of the page's text."""
     page = PageReader()
     page.feed(html)
     page.close()
-    only_main = any(main for *_, main in page.blocks)
-    blocks = [(text, [] if main else [h for n in around if (h := page.hashes[n])])
-              for text, around, main in page.blocks if main or not only_main]
-    whole = hashlib.blake2b("".join(page.stack[0].shape).encode(), digest_size=8).hexdigest()
-    return blocks, sorted({h for h in page.hashes if h}), whole
+    blocks = [(text, [h for n in around if (h := page.hashes[n])]) for text, around in page.blocks]
+    whole = hashlib.blake2b("\n".join(text for text, _ in blocks).encode(errors="replace"), digest_size=8).hexdigest()
+    return blocks, sorted({h for _, around in blocks for h in around}), whole
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,11 +195,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                 least_pages: int = 20, least_share: float = 0.2) -> DataFrame:
+                 least_pages: int = 20, least_pages_plain: int = 100) -> DataFrame:
     """The main text of every page: its blocks in order, one per line, white space within a block made one space.
 
-    An element outside the article is template if its subtree occurs on at least `least_pages` pages and
-    `least_share` of all pages of its host. Returns id, url, `text` (empty if there is none) and
+    An element is template if its subtree occurs on at least `least_pages` pages of its host; for a plain passage
+    of an article it takes `least_pages_plain`. Returns id, url, `text` (empty if there is none) and
     `n_chars`. NULL html is an empty page; pages without a host form one. Repeated pages get a row each.
     """
     work = WorkDir(pages.sparkSession, "html-text")
@@ -211,15 +209,13 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     parsed = work.write(rows.mapInArrow(
         _parse, f"key long, id {dict(rows.dtypes)['id']}, url string, host string, "
                 "blocks array<struct<text: string, around: array<string>>>, hashes array<string>, page string"), "pages")
-    sizes = parsed.groupBy("host").agg(F.count_distinct("page").alias("pages"))
     template = (
         parsed.select("host", "page", F.explode("hashes").alias("hash")).distinct()
         .groupBy("host", "hash").agg(F.count("*").alias("n"))
-        .filter(F.col("n") >= least_pages).join(sizes, "host").filter(F.col("n") >= F.col("pages") * least_share)
+        .filter(F.col("n") >= F.when(F.col("hash").startswith(PLAIN), least_pages_plain).otherwise(least_pages))
         .select("host", "hash")
     )
-    # Only pages with text outside an article need the template.
-    around = parsed.select("key", "host", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("hash"))
+    around = parsed.select("key", "host", F.explode("hashes").alias("hash"))
     deleted = around.join(template, ["host", "hash"]).groupBy("key").agg(F.collect_set("hash").alias("deleted"))
     stays = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["around"], F.col("deleted")))
     text = F.array_join(F.transform(stays, lambda b: b["text"]), "\n")
