@@ -26,8 +26,8 @@ def drop_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group of near duplicates, from a similarity of 0.8 on."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

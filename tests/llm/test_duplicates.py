@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from threadlens.llm.content_sort import drop_equal_texts, equal_text_groups
 from threadlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -96,3 +97,11 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     for job in (equal_text_groups, drop_equal_texts, near_duplicate_groups, drop_near_duplicates):
         assert job(nothing).count() == 0
+
+
+def test_corpus_keeps_one_of_texts_that_are_four_fifths_similar(spark):
+    # 100 runs of five words each; the first two texts share 90 of 110, the third shares 86 of 114 with each.
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words[:104 - n] + [f"{mark}{i}" for i in range(n)]) for n, mark in ((0, ""), (10, "x"), (14, "y"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_similar(spark, docs, "").collect()} == {0, 2}

@@ -31,7 +31,7 @@ from threadlens.llm.superminhash import band_keys, shingles, signatures
 from threadlens.sources.staging import WorkDir
 
 SHINGLE_WORDS = 5
-#: Signature values per band. 25 bands of 5 miss one pair in two million at a similarity of 0.85.
+#: Signature values per band. 25 bands of 5 miss one pair in two million at a similarity of 0.85, one in 20,000 at 0.8.
 BAND_ROWS = 5
 #: Rows hashed at once; with long texts fewer.
 CHUNK_ROWS, CHUNK_CHARS = 1000, 500_000
