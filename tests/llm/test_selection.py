@@ -80,6 +80,31 @@ def test_toxicity_tolerates_gaps_and_insertions(spark):
     assert toxicity.fit(["a b"], [0]).probability(np.array([0.0]), np.array([0.0]))[0] < 0.5
 
 
+def invented_labelled_texts():
+    """Invented words stand for insults and for ordinary text; a quarter of the texts has insults."""
+    rnd = random.Random(9)
+    part = ["re", "ti", "on", "an", "ed", "th", "er", "in", "al", "ou"]
+    texts = [["".join(rnd.choices(part, k=rnd.randrange(1, 5))) for _ in range(40)] for _ in range(400)]
+    for words in texts[::4]:
+        words[5:5] = rnd.choices(["blixgurk", "zwompfig", "krachvum"], k=2)
+    return texts, [int(i % 4 == 0) for i in range(400)]
+
+
+def probabilities(model, texts):
+    best = np.array([toxicity._two_largest(model.margins(list(toxicity.strings_of(t)))) for t in texts])
+    return model.probability(best[:, 0], best[:, 1])
+
+
+def test_toxicity_of_insults_written_apart():
+    texts, labels = invented_labelled_texts()
+    model = toxicity.fit([" ".join(words) for words in texts], labels)
+    apart = ["an bli xgu rk on zwom pfig", "b  l  i  x  g  u  r  k ou  z  w  o  m  p  f  i  g", "k r a c h v u m. b l i x g u r k!",
+             "k - r - a - c - h - v - u - m, z - w - o - m - p - f - i - g"]
+    assert min(probabilities(model, apart)) > 0.7
+    assert max(probabilities(model, ["an on the re in al", "t h e r e  o n", " ".join(texts[1])])) < 0.5
+    assert {"scum", "idiot"} <= toxicity.strings_of("S c u m. An id iot") and "idiot" in toxicity.strings_of("i - d - i - o - t")
+
+
 def test_nearest(spark):
     rnd = np.random.default_rng(8)
     x = rnd.normal(size=(1500, 16)).round(3)

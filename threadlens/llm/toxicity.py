@@ -31,18 +31,29 @@ WINDOW = 24
 #: Widest spread of a subsequence, and the factor by which each further character lowers its weight.
 SPAN, DECAY = 7, 0.6
 _CODES = 64
-_APART = re.compile(r"(?<!\S)(?:\w\s){3,}\w(?!\S)")
+#: Most letters of a string that may be part of a word written apart, and fewest and most of such a word.
+PART, APART = 4, (4, 12)
 _NO_LETTER = re.compile(r"[^\w\n]+|_+")
 #: Strings whose margin a worker remembers.
 REMEMBERED = 500_000
 
 
 def strings_of(text: str) -> set[str]:
-    """The distinct strings of a text in lower case; letters set apart by white space form one."""
+    """The distinct strings of a text in lower case, and what neighbouring short ones form without the space between them.
+
+    Punctuation does not count as a neighbour or as part of what they form.
+    """
     text = text.lower()
     found = set(text.split())
-    for run in _APART.findall(text):
-        found.add("".join(run.split()))
+    least, most = APART
+    before: list[str] = []
+    for part in _NO_LETTER.sub("", "\n".join(text.split())).split("\n"):
+        if len(part) > PART:
+            before = []
+        elif part:
+            before = [joined for b in before if len(joined := b + part) <= most]
+            found.update(joined for joined in before if len(joined) >= least)
+            before.append(part)
     return found
 
 
@@ -89,13 +100,17 @@ class Model:
     def margins(self, strings: list[str]) -> np.ndarray:
         """Margin of each string, above zero for insults; of a long string, its most toxic window's."""
         out = np.full(len(strings), -np.inf)
-        for at in range(0, len(strings), 20_000):
-            codes, owner = _windows(strings[at : at + 20_000])
+        order = np.argsort(np.fromiter(map(len, strings), np.int64, len(strings)), kind="stable")
+        for at in range(0, len(strings), 5000):
+            rows = order[at : at + 5000]
+            codes, owner = _windows([strings[i] for i in rows])
+            # Columns behind the longest of these strings hold nothing.
+            codes = np.ascontiguousarray(codes[:, : max(SPAN + 1, np.count_nonzero(codes.any(axis=0)))])
             every, scale = _features(codes)
             total = np.zeros(len(codes))
             for number, weight, exists in every:
                 total += weight * np.where(exists, self.weights[number], 0).sum(axis=1)
-            np.maximum.at(out, owner + at, total / scale + self.offset)
+            np.maximum.at(out, rows[owner], total / scale + self.offset)
         return out
 
     def probability(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
