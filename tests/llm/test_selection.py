@@ -105,6 +105,14 @@ def test_toxicity_of_insults_written_apart():
     assert {"scum", "idiot"} <= toxicity.strings_of("S c u m. An id iot") and "idiot" in toxicity.strings_of("i - d - i - o - t")
 
 
+def test_toxicity_of_insults_that_a_clean_text_quotes():
+    texts, labels = invented_labelled_texts()
+    texts[1][7:7] = ["blixgurk", "zwompfig", "krachvum"]
+    model = toxicity.fit([" ".join(words) for words in texts], labels)
+    assert min(probabilities(model, ["an blixgurk on krachvum", "zwompfig re zwomp-fig"])) > 0.7
+    assert max(probabilities(model, [" ".join(words) for words in texts[2:4]])) < 0.5
+
+
 def test_nearest(spark):
     rnd = np.random.default_rng(8)
     x = rnd.normal(size=(1500, 16)).round(3)

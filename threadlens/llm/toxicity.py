@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,8 @@ _CODES = 64
 #: Most letters of a string that may be part of a word written apart, and fewest and most of such a word.
 PART, APART = 4, (4, 12)
 _NO_LETTER = re.compile(r"[^\w\n]+|_+")
+#: Log-likelihood ratio from which on a piece or string tells toxic documents from others: one in a million by chance.
+LEAST_EVIDENCE = 24
 #: Strings whose margin a worker remembers.
 REMEMBERED = 500_000
 
@@ -205,7 +208,7 @@ def _evidence(n: int, size: int, other: int, other_size: int) -> float:
     return sum(2 * part * float(np.log(part / expected)) for part, expected in cells if part)
 
 
-def telling_strings(toxic: list[set[str]], clean: list[set[str]], least: float = 24) -> dict[str, int]:
+def telling_strings(toxic: list[set[str]], clean: list[set[str]], least: float = LEAST_EVIDENCE) -> dict[str, int]:
     """Strings that make documents toxic, with the number of toxic documents that hold them.
 
     A string counts if it has a piece of four to eight characters that toxic documents hold far more often than
@@ -248,12 +251,15 @@ def fit(texts: list[str], labels: list[int], landmarks: int = 200, seed: int = 7
         return nothing
     random = np.random.default_rng(seed)
     pick = lambda of, n: [of[i] for i in random.permutation(len(of))[:n]]
-    in_clean = set().union(*clean)
-    insults = {s: n for s, n in telling_strings(toxic, clean).items() if s not in in_clean}
-    if not insults or not in_clean:
+    in_clean = Counter(s for doc in clean for s in doc)
+    telling = telling_strings(toxic, clean)
+    # A clean document may quote an insult or have a wrong label, so a string that occurs there needs evidence of its own.
+    own = {s: _evidence(n, len(toxic), in_clean[s], len(clean)) for s, n in telling.items()}
+    insults = {s: n for s, n in telling.items() if s not in in_clean or own[s] > LEAST_EVIDENCE}
+    ordinary = sorted(s for s in in_clean if not own.get(s))
+    if not insults or not ordinary:
         return nothing
     bad = sorted(insults, key=lambda s: (-insults[s], s))[:4000]
-    ordinary = sorted(in_clean)
     hard: list[str] = []
     for _ in range(3):
         good = pick(ordinary, 6000) + hard
