@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import (bpe, content_sort, html_text, importance, mixing, near_duplicates, nearest, packing,
-                            toxicity)
+                            pattern_packing, toxicity)
 from threadlens.sources.tables import table_path
 
 
@@ -88,3 +88,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed training sequences of 2048 tokens."""
     ranks = packing.share_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return packing.pack_documents(read_table(spark, data_dir, "documents"), ranks)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the fewest sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pattern_packing.cut_documents(read_table(spark, data_dir, "documents"), pattern_packing.share_tokenizer(spark))
+    return pattern_packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
