@@ -32,7 +32,7 @@ def test_documents_are_packed_whole(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     random = np.random.default_rng(4)
-    some = ["Hello,", "don't", "Ünïcode", "x1y2", "a b", "n.", "é", "...", "<|endoftext|>", " ", "ΣΑΣ.", "\x1c", "I'll!", "ab\ncd"]
+    some = ["Hello,", "don't", "Ünïcode", "x1y2", "a b", "n.", "é", "...", "<|endoftext|>", " ", "ΣΑΣ.", "\x1c", "I'll!", "ab\ncd", "İx", "\u0958a", "plain", "Words"]
     texts = [" ".join(random.choice(some, size)) for size in random.integers(1, 400, 300)]
     texts += [None, "", " " * 1_000_000, "word " * 30_000, "x" * 20_000, texts[0], texts[0]]
     docs = spark.createDataFrame([(i, t, "own", "column") for i, t in enumerate(texts)], SCHEMA).repartition(5)

@@ -38,7 +38,7 @@ SERVED, ROUNDS = 0.02, 600
 #: Left-over pieces that are packed one by one rather than by another linear program.
 FEW_PIECES = 60_000
 #: Tokens handed on at once, and chunks that a tokenizer remembers.
-TOKENS_PER_BATCH, REMEMBERED = 2_000_000, 300_000
+TOKENS_PER_BATCH, REMEMBERED = 2_000_000, 600_000
 
 Pattern = tuple[tuple[int, int], ...]
 
@@ -198,10 +198,24 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {"": b""}
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix or "</w>"
+        #: Which ids end a word.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _learn(self, chunks: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch(chunks, add_special_tokens=False)
-        return {chunk: np.array(e.ids, "<u4").tobytes() for chunk, e in zip(chunks, found)}
+        """Ids of chunks not met before. Plain words are encoded as one text, which is cut where words end."""
+        plain = [c for c in chunks if c.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(ends) == len(plain):
+            packed = ids.tobytes()
+            learnt = {chunk: packed[a:b] for chunk, a, b in zip(plain, [0, *ends], ends)}
+        else:  # a letter that the tokenizer takes apart ends a word too
+            learnt = {}
+        others = [c for c in chunks if c not in learnt]
+        found = self.tokenizer.encode_batch(others, add_special_tokens=False)
+        return learnt | {chunk: np.array(e.ids, "<u4").tobytes() for chunk, e in zip(others, found)}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
