@@ -160,7 +160,7 @@ def test_page_text(spark, article):
 ])
 def test_names_hide_furniture_but_not_the_main_text(html, text):
     # Pages made up for this test.
-    assert "\n".join(block for block, *_ in html_text.read_page(html)[0]) == text
+    assert "\n".join(block for block, *_ in html_text.read_page(html).blocks) == text
 
 
 def test_template_is_counted_in_articles_and_on_large_hosts(spark):

@@ -36,8 +36,12 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 SPACE_RUN = re.compile(r" (?:\s|$|(?<=\s\s))")
 #: Words in each table of a worker, about 150 bytes each.
 REMEMBERED_WORDS = 200_000
-#: Label lengths to try where no longer label begins.
-SHORT = (2, 1)
+#: Pairs of tokens of which a worker remembers whether one may follow the other, about 150 bytes each.
+REMEMBERED_ARCS = 500_000
+#: Bytes by which labels are looked up, and the label lengths to try where no longer label begins.
+START, SHORT = 5, (4, 3, 2, 1)
+#: Marks that are a piece of their own after letters.
+MARKS = frozenset(".,;:!?")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -76,10 +80,14 @@ class Automaton:
             self._merge(2 * step + 1, left, right, token)
         by_start: dict[bytes, set[int]] = {}
         for label in self.arcs:
-            by_start.setdefault(label[:3], {1, 2}).add(len(label))
-        #: Lengths of the labels that begin with these three bytes, longest first.
+            if len(label) >= START:
+                by_start.setdefault(label[:START], {n for n in SHORT if label[:n] in self.arcs}).add(len(label))
+        #: Lengths of the labels that a text can begin with if it begins with these bytes, longest first.
         self.lengths = {start: tuple(sorted(n, reverse=True)) for start, n in by_start.items()}
-        self.all_labels = self.labels | {i: t.encode() for t, i in self.added.items()}
+        #: Labels by id, for decoding.
+        self.by_id = np.full(max([*self.labels, *self.added.values()]) + 1, b"", object)
+        for i, label in (self.labels | {i: t.encode() for t, i in self.added.items()}).items():
+            self.by_id[i] = label
         self._known: dict[tuple[int, int], bool] = {}
 
     def _merge(self, step: int, left: int, right: int, token: int) -> None:
@@ -106,7 +114,7 @@ class Automaton:
         """May `after` follow `token` in a tokenization?"""
         known = self._known.get((token, after))
         if known is None:
-            if len(self._known) > 4_000_000:
+            if len(self._known) > REMEMBERED_ARCS:
                 self._known.clear()
             known = self._known[token, after] = self._arc_at(token, after, float("inf"))
         return known
@@ -125,13 +133,16 @@ class Automaton:
         path, ends, failed = [], [0], set()
         at, longest, last = 0, size, -1
         while at < size:
-            for length in lengths.get(word[at : at + 3], SHORT):
+            for length in lengths.get(word[at : at + START], SHORT):
                 if length <= longest:
                     token = arcs.get(word[at : at + length])
-                    if token is not None and (last < 0 or (
-                        known[last, token] if (last, token) in known else self.follows(last, token)
-                    )) and at + length not in failed:
-                        break
+                    if token is not None:
+                        if last >= 0:
+                            fits = known.get((last, token))
+                            if not (self.follows(last, token) if fits is None else fits):
+                                continue
+                        if at + length not in failed:
+                            break
             else:
                 failed.add(ends.pop())
                 path.pop()
@@ -148,7 +159,7 @@ class Automaton:
 
     def decode(self, ids) -> bytes:
         """The labels along a path."""
-        return b"".join(map(self.all_labels.__getitem__, ids))
+        return b"".join(self.by_id[np.asarray(ids, np.int64)])
 
 
 class Words(dict):
@@ -186,6 +197,8 @@ class Encoder:
         """Ids of a space and what follows it up to the next space; letters alone are one word."""
         if word.isalpha():
             return array("i", self.automaton.encode_word(b" " + word.encode())).tobytes()
+        if word[-1] in MARKS and word[:-1].isalpha():
+            return self.after_space[word[:-1]] + self.pieces[word[-1]]
         return self._split_packed(" " + word)
 
     def _split_packed(self, text: str) -> bytes:
@@ -261,7 +274,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
         flat, out, at = lists.flatten().to_numpy(zero_copy_only=False), [], 0
         for size in lists.value_lengths().to_pylist():
             out.append(None if size is None else
-                       automaton.decode(flat[at : at + size].tolist()).decode(errors="replace"))
+                       automaton.decode(flat[at : at + size]).decode(errors="replace"))
             at += size or 0
         return pa.array(out, pa.string())
 

@@ -37,7 +37,7 @@ def unescape(text: str) -> str:
 
 def reserved_ids(encoder: Encoder) -> tuple[int, int, int]:
     """The three ids after the last one of the vocabulary."""
-    first = max(encoder.automaton.all_labels) + 1
+    first = len(encoder.automaton.by_id)
     return first, first + 1, first + 2
 
 
@@ -60,7 +60,7 @@ def assemble(turns: list[tuple[str, str]], encoder: Encoder, learn: str = "assis
 def read_back(ids: np.ndarray, mask: np.ndarray, encoder: Encoder) -> tuple[list[tuple[str, str]], str, str]:
     """Turns, all text under the mask and the formatted string of assembled ids."""
     start, between, end = reserved_ids(encoder)
-    text = lambda part: encoder.automaton.decode(part.tolist()).decode(errors="replace")
+    text = lambda part: encoder.automaton.decode(part).decode(errors="replace")
     turns, written = [], []
     middle, last = np.flatnonzero(ids == between), np.flatnonzero(ids == end)
     for first, mid, stop in zip(np.flatnonzero(ids == start), middle, last):

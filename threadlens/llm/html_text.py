@@ -8,25 +8,32 @@ forms, comments, scripts ...) go on every page, so a host with few pages is clea
 the hiding that elements around it began, and a form or a box with a mere hint in its name stays if it holds most of the page's text.
 
 An article (`article`, `main`, or their roles) is a hint only: its plain passages may rightly recur, so
-they must do so on more pages to be template. Boxes in it go by the same count as those around it.
+they must do so on more pages to be template. Boxes in it go by the same count as those around it. The price of
+counting: a plain passage that an author does repeat on that many pages of a host is deleted there too.
+
+Pages are parsed twice, first for their hashes and then for their text, since hashes are small to shuffle and texts
+aren't. An element holds an unbroken run of a page's blocks, so what a page must delete is a few block ranges.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from threadlens.sources.staging import WorkDir
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never main text, even where an article lies in them by mistake.
-UNSEEN = frozenset("script style noscript template iframe button select textarea dialog menu svg head object canvas audio "
+UNSEEN = frozenset("title script style noscript template iframe button select textarea dialog menu svg head object canvas audio "
                    "video".split())
 #: Elements around the main text. An article in one of them is a teaser, but `main` is not.
 BESIDE = frozenset("nav footer aside".split())
@@ -40,8 +47,12 @@ _WORDS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notic
 NAMED = re.compile(_WORDS + r"|comments?[-_]\w+")
 HINTED = re.compile(r"(?!(?:no|has|with|without|hide)[-_])(?:.*[^a-z])?" + _WORDS + r"(?:[^a-z].*)?")
 ARTICLE = frozenset({"article", "main"})
-#: Elements of an article that are plain passages if they have no class, id or role, and what marks their hashes.
-PASSAGE, PLAIN = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre".split()), "p"
+#: Names of furniture that in an article stand for its own head, with the title.
+OWN_HEAD = frozenset({"header", "masthead"})
+#: Elements of an article that are plain passages if they have no class, id or role.
+PASSAGE = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre".split())
+#: Pages with deletions up to which these are sent to all tasks, about 100 bytes each; more are joined by shuffling.
+FEW_PAGES = 200_000
 #: Open elements that a start tag ends: paragraphs by any block, list items and cells by their like.
 ENDED_BY_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                  "th": {"td", "th"}, "option": {"option"}}
@@ -49,65 +60,95 @@ SPACE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "name", "shape", "number", "main", "hidden", "guesses")
+    __slots__ = ("tag", "name", "shape", "number", "main", "hidden", "guess")
 
     def __init__(self, tag: str, name: str, number: int, main: bool):
         self.tag, self.name, self.number, self.main = tag, name, number, main
         self.shape: list[str] = []
         #: How firmly its text is hidden: 0 not, 1 until an article, 2 until `main`, 3 for good.
         self.hidden = 0
-        #: Elements around it that are furniture unless they hold most of the page's text.
-        self.guesses: tuple[int, ...] = ()
+        #: The nearest element around it that is furniture unless it holds most of the page's text; 0 if none.
+        self.guess = 0
 
 
 class PageReader(HTMLParser):
-    """Blocks of text of one page, each with the numbers of the elements around it, and subtree hashes."""
+    """Blocks of text of one page, each with the number of the element around it, and subtree hashes."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack = [_Element("", "", 0, False)]
-        self.hashes: list[str | None] = [None]
-        self.blocks: list[tuple[str, list[int]]] = []
-        self.guesses: list[tuple[int, ...]] = []
+        self.open: Counter[str] = Counter()
+        #: By element number: hash of the subtree (0: never template), whether it is a plain passage, the element around it.
+        self.hashes, self.plain, self.parents = [0], [False], [0]
+        self.blocks: list[tuple[str, int]] = []
+        self.guesses: list[int] = []
+        #: The next guess around each guessed element.
+        self.around_guess: dict[int, int] = {}
         self.parts: list[str] = []
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Read on behind a declaration that the parser does not know."""
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
-            self.blocks.append((text, [e.number for e in self.stack[1:]]))
-            self.guesses.append(self.stack[-1].guesses)
+            self.blocks.append((text, self.stack[-1].number))
+            self.guesses.append(self.stack[-1].guess)
 
     def close(self) -> None:
         super().close()
         self.end_block()
         while len(self.stack) > 1:
             self.pop()
-        held: dict[int, int] = {}
-        for (text, _), guesses in zip(self.blocks, self.guesses):
-            for number in guesses:
-                held[number] = held.get(number, 0) + len(text)
-        most = sum(len(text) for text, _ in self.blocks) / 2
-        self.blocks = [b for b, guesses in zip(self.blocks, self.guesses) if all(held[n] > most for n in guesses)]
+        held = dict.fromkeys(self.around_guess, 0)
+        for (text, _), guess in zip(self.blocks, self.guesses):
+            if guess:
+                held[guess] += len(text)
+        for guess in sorted(held, reverse=True):  # inner elements have higher numbers
+            if self.around_guess[guess]:
+                held[self.around_guess[guess]] += held[guess]
+        most, stays = sum(len(text) for text, _ in self.blocks) / 2, {0: True}
+        for guess in sorted(held):
+            stays[guess] = held[guess] > most and stays[self.around_guess[guess]]
+        self.blocks = [b for b, guess in zip(self.blocks, self.guesses) if stays[guess]]
+
+    def elements(self) -> list[tuple[int, bool, int, int]]:
+        """Hash, kind and first and last block of every element that holds blocks."""
+        first, last = {}, {}
+        for i, (_, number) in enumerate(self.blocks):
+            first.setdefault(number, i)
+            last[number] = i
+        for number in range(len(self.parents) - 1, 0, -1):
+            if number in first:
+                around = self.parents[number]
+                first[around] = min(first[number], first.get(around, first[number]))
+                last[around] = max(last[number], last.get(around, last[number]))
+        return [(self.hashes[n], self.plain[n], first[n], last[n]) for n in sorted(first) if self.hashes[n]]
 
     def pop(self) -> None:
         element = self.stack.pop()
+        self.open[element.tag] -= 1
         shape = f"<{element.tag} {element.name}>" + "".join(element.shape)
-        digest = hashlib.blake2b(shape.encode(), digest_size=8).hexdigest()
+        digest = hashlib.blake2b(shape.encode(errors="replace"), digest_size=8).hexdigest()
         if element.tag not in ("html", "body"):
-            plain = element.main and element.tag in PASSAGE and not element.name
-            self.hashes[element.number] = PLAIN * plain + digest
+            self.hashes[element.number] = int(digest, 16) - (1 << 63)
+            self.plain[element.number] = element.main and element.tag in PASSAGE and not element.name
         self.stack[-1].shape.append(digest)
 
     def hide(self, element: _Element, attrs: dict[str, str]) -> None:
         """Settle whether the text of a new element is hidden, by what is around it and by its own tag and names."""
         around, names = self.stack[-1], element.name.split()
-        element.hidden, element.guesses = around.hidden, around.guesses
+        element.hidden, element.guess = around.hidden, around.guess
         starts = element.tag in ARTICLE or element.main and not around.main
-        if starts and not any(e.tag == "article" for e in self.stack):
+        if starts and not self.open["article"]:
             # Comments are often marked up as articles.
             if not any(n.startswith("comment") for n in names) and around.hidden <= (2 if element.tag == "main" else 1):
-                element.hidden, element.guesses = 0, ()
+                element.hidden, element.guess = 0, 0
             return
         if element.tag in UNSEEN:
             element.hidden = 3
@@ -118,17 +159,21 @@ class PageReader(HTMLParser):
         elif element.main:
             # Headings and sections have ids made of their titles, and an article's header has its title.
             names = f"{attrs.get('class', '')} {attrs.get('role', '')}".split()
-            if any(map(NAMED.fullmatch, names)):
+            if any(NAMED.fullmatch(n) for n in names if n not in OWN_HEAD):
                 element.hidden = max(element.hidden, 1)
             elif element.tag == "form":
-                element.guesses += (element.number,)
+                self.guess_at(element)
         elif element.tag == "header" or any(map(NAMED.fullmatch, names)):
             element.hidden = max(element.hidden, 1)
         elif element.tag == "form" or any(map(HINTED.fullmatch, names)):
             if element.tag in INLINE:
                 element.hidden = max(element.hidden, 1)
             else:
-                element.guesses += (element.number,)
+                self.guess_at(element)
+
+    def guess_at(self, element: _Element) -> None:
+        self.around_guess[element.number] = element.guess
+        element.guess = element.number
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag == "br":
@@ -150,12 +195,17 @@ class PageReader(HTMLParser):
         main = self.stack[-1].main or tag in ARTICLE or named in ARTICLE or own.get("role") in ARTICLE
         element = _Element(tag, named, len(self.hashes), main)
         self.hide(element, own)
-        self.hashes.append(None)
+        self.hashes.append(0)
+        self.plain.append(False)
+        self.parents.append(self.stack[-1].number)
         self.stack.append(element)
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
+        if not self.open[tag]:
+            return
         for at in range(len(self.stack) - 1, 0, -1):
             if self.stack[at].tag == tag:
                 while len(self.stack) > at:
@@ -170,28 +220,41 @@ class PageReader(HTMLParser):
             self.parts.append(data)
 
 
-def read_page(html: str) -> tuple[list[tuple[str, list[str]]], list[str], str]:
-    """Blocks outside furniture with the hashes of the elements around them, all hashes, and one of the page's text."""
+def read_page(html: str) -> PageReader:
     page = PageReader()
     page.feed(html)
     page.close()
-    blocks = [(text, [h for n in around if (h := page.hashes[n])]) for text, around in page.blocks]
-    whole = hashlib.blake2b("\n".join(text for text, _ in blocks).encode(errors="replace"), digest_size=8).hexdigest()
-    return blocks, sorted({h for _, around in blocks for h in around}), whole
+    return page
+
+
+def _elements(page: PageReader) -> dict:
+    """What is counted of a page: the elements that hold its text, and a hash of that text."""
+    whole = hashlib.blake2b("\n".join(text for text, _ in page.blocks).encode(errors="replace"), digest_size=8).digest()
+    return {"page": int.from_bytes(whole, "little", signed=True),
+            "elements": [dict(zip(("hash", "plain", "first", "last"), e)) for e in page.elements()]}
+
+
+def _texts(page: PageReader) -> dict:
+    return {"blocks": [text.encode(errors="replace").decode() for text, _ in page.blocks]}
+
+
+def _parsed(pages: DataFrame, keep: str, take: Callable[[PageReader], dict], schema: str) -> DataFrame:
+    """The columns of `keep` and what `take` reads from every page."""
+    added = {field.name: field.dataType for field in T.StructType.fromDDL(schema).fields}
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                rows = [take(read_page(h or "")) for h in batch["html"].to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c] for c in kept), *(pa.array([r[name] for r in rows], to_arrow_type(t)) for name, t in added.items())],
+                    names=[*kept, *added])
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("text", pa.string()), ("around", pa.list_(pa.string()))])
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            batch = whole.slice(at, 500)
-            pages = [read_page(h or "") for h in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], batch["id"], batch["url"], batch["host"],
-                 pa.array([[{"text": t, "around": a} for t, a in blocks] for blocks, *_ in pages], pa.list_(block)),
-                 pa.array([hashes for _, hashes, _ in pages], pa.list_(pa.string())),
-                 pa.array([whole for *_, whole in pages], pa.string())],
-                names=["key", "id", "url", "host", "blocks", "hashes", "page"])
+    kept = keep.split()
+    fields = [f for f in pages.schema.fields if f.name in kept]
+    kept = [f.name for f in fields]
+    return pages.mapInArrow(parse, T.StructType([*fields, *(T.StructField(n, t) for n, t in added.items())]))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -200,25 +263,29 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     An element is template if its subtree occurs on at least `least_pages` pages of its host; for a plain passage
     of an article it takes `least_pages_plain`. Returns id, url, `text` (empty if there is none) and
-    `n_chars`. NULL html is an empty page; pages without a host form one. Repeated pages get a row each.
+    `n_chars`. NULL html is an empty page; pages without a host form one. Repeated pages get a row each. Markup that can't be
+    read is skipped. Other columns are ignored.
     """
     work = WorkDir(pages.sparkSession, "html-text")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"),
-                        F.col(url_col).cast("string").alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    parsed = work.write(rows.mapInArrow(
-        _parse, f"key long, id {dict(rows.dtypes)['id']}, url string, host string, "
-                "blocks array<struct<text: string, around: array<string>>>, hashes array<string>, page string"), "pages")
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).alias("html"),
+                        host.alias("host"), F.xxhash64(id_col, url_col, html_col).alias("key"))
+    counted = work.write(_parsed(
+        rows, "id key host", _elements, "page long, elements array<struct<hash: long, plain: boolean, first: int, last: int>>"
+    ).select("id", "key", "host", "page", F.inline("elements")), "elements")
     template = (
-        parsed.select("host", "page", F.explode("hashes").alias("hash")).distinct()
-        .groupBy("host", "hash").agg(F.count("*").alias("n"))
-        .filter(F.col("n") >= F.when(F.col("hash").startswith(PLAIN), least_pages_plain).otherwise(least_pages))
-        .select("host", "hash")
+        counted.select("host", "hash", "plain", "page").distinct().groupBy("host", "hash", "plain").agg(F.count("*").alias("n"))
+        .filter(F.col("n") >= F.when(F.col("plain"), least_pages_plain).otherwise(least_pages)).drop("n")
     )
-    around = parsed.select("key", "host", F.explode("hashes").alias("hash"))
-    deleted = around.join(template, ["host", "hash"]).groupBy("key").agg(F.collect_set("hash").alias("deleted"))
-    stays = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["around"], F.col("deleted")))
-    text = F.array_join(F.transform(stays, lambda b: b["text"]), "\n")
-    return parsed.join(deleted, "key", "left").select(
+    deleted = work.write(
+        counted.join(template, ["host", "hash", "plain"]).groupBy(F.col("id").alias("of_id"), F.col("key").alias("of_key"))
+        .agg(F.collect_set(F.struct("first", "last")).alias("ranges")), "deleted")
+    if deleted.count() <= FEW_PAGES:
+        deleted = F.broadcast(deleted)
+    texts = _parsed(rows, "id url key", _texts, "blocks array<string>").join(
+        deleted, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key")), "left")
+    stays = F.filter("blocks", lambda _, i: ~F.exists("ranges", lambda r: i.between(r["first"], r["last"])))
+    text = F.array_join(F.when(F.col("ranges").isNull(), F.col("blocks")).otherwise(stays), "\n")
+    return texts.select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text")
     ).withColumn("n_chars", F.char_length("text").cast("long"))

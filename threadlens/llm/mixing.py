@@ -84,7 +84,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         slices.toDF("in_source", "in_slice", "words")
         .withColumn("before", F.coalesce(F.sum("words").over(upto), F.lit(0)))
         .join(targets, F.col("in_source").eqNullSafe(F.col("source")))
-        .filter((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
+        .filter((F.col("rest") > 0) & (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
         .select("in_source", "in_slice", "before", "rest")
     )
     # In the one slice where the fraction ends, take documents while at least half of the next one still fits.

@@ -11,7 +11,8 @@ and memory does not depend on how large a partition is.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: The split pattern for byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is encoded apart from the text around it.
+LONG_SPACE = re.compile(r"\s{5000,}")
 #: Tokens packed together; more fills sequences better and takes more memory.
 RUN_TOKENS = 8_000_000
 
@@ -81,6 +84,23 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast({base64.b64decode(a): int(b) for a, b in map(bytes.split, f)})
 
 
+def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Token ids of a text. Long runs of white space are encoded apart, since the split pattern recurses over them."""
+    whole = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last space before a word belongs to the word.
+            end = run.end() - (run.end() < len(text))
+            ids += whole(text[at : run.start()]) + spaces(text[run.start() : end])
+            at = end
+        return ids + whole(text[at:])
+
+    return encode
+
+
 def _pack_run(ids: list, texts: list[np.ndarray], length: int, pad: int, run: int) -> pa.RecordBatch:
     """One run of documents as packed sequences."""
     pieces = [(i, at) for i, tokens in enumerate(texts) for at in range(0, len(tokens), length)]
@@ -126,7 +146,7 @@ def pack_documents(docs: DataFrame, ranks: Broadcast, length: int = 2048, id_col
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = len(ranks.value)
-        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
+        encode = text_encoder(ranks.value)
         ids, texts, held, run = [], [], 0, 0
         for batch in batches:
             for doc, text in zip(batch["id"].to_pylist(), batch["text"]):

@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +99,8 @@ class Model:
     weights: np.ndarray
     offset: float
     calibration: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    #: Margins of strings met lately. They go with the broadcast model, once a Python worker has tasks that don't use it.
+    known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def margins(self, strings: list[str]) -> np.ndarray:
         """Margin of each string, above zero for insults; of a long string, its most toxic window's."""
@@ -304,26 +306,22 @@ def fit_on(docs: DataFrame, labels: DataFrame, **sample) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(model)
 
 
-_MARGINS: dict[str, float] = {}
-_MODEL: list = [None]
-
-
 def toxicity_score(text: Column, model: Broadcast) -> Column:
     """Probability that a text is toxic, from 0 to 1. NULL and empty texts score like one without insults."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         machine = model.value
-        if _MODEL[0] is not machine or len(_MARGINS) > REMEMBERED:
-            _MARGINS.clear()
-            _MODEL[0] = machine
+        margins = machine.known
+        if len(margins) > REMEMBERED:
+            margins.clear()
         best = []
         texts = texts.to_pylist()
         for at in range(0, len(texts), 500):
             found = [strings_of(t or "") for t in texts[at : at + 500]]
-            new = list(set().union(*found).difference(_MARGINS))
-            _MARGINS.update(zip(new, machine.margins(new).tolist()))
-            best += [_two_largest(map(_MARGINS.__getitem__, strings)) for strings in found]
+            new = list(set().union(*found).difference(margins))
+            margins.update(zip(new, machine.margins(new).tolist()))
+            best += [_two_largest(map(margins.__getitem__, strings)) for strings in found]
         pairs = np.array(best, float).reshape(-1, 2)
         return pa.array(machine.probability(pairs[:, 0], pairs[:, 1]))
 
