@@ -46,12 +46,21 @@ def test_deep_threads_half_characters_and_threads_without_replies(spark):
     # Threads made up for this test; one body ends in half an emoji.
     reply = '{"id": "c", "name": "t1_c", "body": "cut \\ud83d", "replies": %s}'
     deep = "[]"
-    for _ in range(2000):
+    for _ in range(20_000):
         deep = "[" + reply % deep + "]"
     lines = ['{"name": "t3_deep", "retrieved_on": 1, "replies": %s}' % deep, '{"name": "t3_none", "retrieved_on": 1}', "no json"]
     parsed = archive.parsed_lines(spark.createDataFrame([(x,) for x in lines], "record string").repartition(3))
     threads = archive.newest_per_post(parsed)
     assert {r.name for r in threads.select("name").collect()} == {"t3_deep", "t3_none"}
     rows = archive.replies(threads)
-    assert rows.count() == 2000 and rows.agg({"depth": "max"}).first()[0] == 2000
+    assert rows.count() == 20_000 and rows.agg({"depth": "max"}).first()[0] == 20_000
     assert archive.comment_rows(rows).select("body").first()[0] == "cut \ufffd"
+
+
+def test_deep_reader_agrees_with_the_standard_one():
+    # Values made up for the test.
+    value = {"a": [1, -2.5e3, True, None, "q\" \\ \u00e9\n", [], {}, [[{"b": {"c": [0]}}]]], "": {"d": ""}, "e": "x, ]}:"}
+    for text in (json.dumps(value), json.dumps(value, indent=2, ensure_ascii=False), "[]", "3", '"x"'):
+        assert archive._load_deep(text) == json.loads(text)
+    for text in ("", "[", "[1] 2", "]", '{"a" 1', "[1,,x]"):
+        assert archive._load("[" * 30_000 + text) is None

@@ -2,7 +2,7 @@ import pytest
 
 from threadlens import schemas as S
 from threadlens.operators import stores
-from threadlens.plans.ingest import ForumStores, IngestStopped, Selection
+from threadlens.plans.ingest import STEPS, ForumStores, Selection
 from threadlens.sources.staging import WorkDir
 from tests.fixtures import comment, post
 
@@ -83,15 +83,16 @@ def test_ingest_resumes_to_the_same_stores(spark):
     seeds = spark.createDataFrame([("p1",), ("p2",), ("p2",), ("zz",)], S.SEED_IDS)
 
     def run(stops):
+        """An ingest that stops after each of the given steps in turn and is then resumed."""
         st = ForumStores(spark, WorkDir(spark, "ingest-test").path).seed_from(history_p, history_c)
-        for step in stops:
-            with pytest.raises(IngestStopped):
-                st.ingest(lines, Selection(seeds=seeds), stop_after=step)
-        run_id = st.ingest(lines, Selection(seeds=seeds))
-        return st, run_id
+        for last in stops:
+            st.write_batch(lines, Selection(seeds=seeds), "run-1")
+            for step in STEPS[: last]:
+                st.apply("run-1", step)
+        return st, st.ingest(lines, Selection(seeds=seeds), "run-1")
 
     plain, run_id = run([])
-    resumed, _ = run(["batch", "posts", "batch", "comments"])
+    resumed, _ = run([0, 1, 0, 2])
     for a, b in ((plain.posts, resumed.posts), (plain.comments, resumed.comments)):
         assert sorted(a.read().collect()) == sorted(b.read().collect())
     posts = {r.id: r for r in plain.posts.read().collect()}
@@ -105,14 +106,35 @@ def test_ingest_resumes_to_the_same_stores(spark):
     assert sorted(plain.posts.read().collect()) == before
 
 
-def test_batch_key_conflicts_are_quarantined(spark):
+def test_second_seed_list_lands_too(spark):
+    st = ForumStores(spark, WorkDir(spark, "ingest-test").path).seed_from(
+        spark.createDataFrame([], S.FETCHED_POST), spark.createDataFrame([], S.FETCHED_COMMENT))
+    lines = spark.createDataFrame([(archive_line(p, p, []),) for p in ("p1", "p2")], "record string")
+    for p in ("p1", "p2"):
+        st.ingest(lines, Selection(seeds=spark.createDataFrame([(p,)], S.SEED_IDS)))
+    assert {r.id for r in st.posts.read().collect()} == {"p1", "p2"}
+
+
+def test_comment_in_two_threads_comes_from_the_newer_line(spark):
     from threadlens.plans.ingest import split_batch
 
-    posts = spark.createDataFrame([post("p", 1, 0, True, "t", "x")], S.FETCHED_POST).select(*S.names(S.RAW_POST))
-    comments = spark.createDataFrame(
-        [comment("k", "p", "one"), comment("k", "p", "two"), comment("m", "p", "same"),
-         comment("m", "p", "same")], S.FETCHED_COMMENT).select(*S.names(S.RAW_COMMENT))
+    raw = lambda rows, schema, keep: spark.createDataFrame(rows, schema).select(*S.names(keep), "retrieved_on")
+    posts = raw([post("p", 1, 0, True, "t", "x")], S.FETCHED_POST, S.RAW_POST)
+    comments = raw([comment("k", "p", "old", retrieved=1), comment("k", "q", "new", retrieved=2),
+                    comment("m", "p", "same"), comment("m", "p", "same"), comment("n", "p", "x", link_id=None)],
+                   S.FETCHED_COMMENT, S.RAW_COMMENT)
     ok_p, ok_c, bad = split_batch(posts, comments)
     assert [r.id for r in ok_p.collect()] == ["p"]
-    assert [r.id for r in ok_c.collect()] == ["m"]
-    assert [(r.table_name, r.id, r.reason) for r in bad.collect()] == [("comments", "k", "key_conflict")]
+    assert sorted((r.id, r.body) for r in ok_c.collect()) == [("k", "new"), ("m", "same")]
+    assert [(r.table_name, r.id, r.reason) for r in bad.collect()] == [("comments", "n", "null_link_id")]
+
+
+def test_store_is_rewritten_after_many_upserts(spark, monkeypatch):
+    monkeypatch.setattr(stores.KeyedStore, "MOST_PARTS", 3)
+    root = WorkDir(spark, "store-test").path
+    for i in range(7):
+        stores.KeyedStore(spark, root).upsert(kv(spark, [("always", str(i)), (str(i), "once")]), tag=f"run-{i}")
+        stores.KeyedStore(spark, root).upsert(kv(spark, [("always", "again")]), tag=f"run-{i}")
+    store = stores.KeyedStore(spark, root)
+    assert {r.id: r.v for r in store.read().collect()} == {"always": "6"} | {str(i): "once" for i in range(7)}
+    assert max(len(c["parts"]) for c in store.commits()) == 3

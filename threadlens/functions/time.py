@@ -41,12 +41,9 @@ def date_to_epoch(d: str | dt.date) -> int:
     return (d - dt.date(1970, 1, 1)).days * DAY
 
 
-def date_window(start: str | dt.date | None, end: str | dt.date | None,
-                default_days: int = 365) -> tuple[int, int]:
-    """[start 00:00, end 00:00) UTC in epoch seconds.
-
-    A missing end is today (UTC); a missing start is `default_days` before end.
-    """
+def date_range(start: str | dt.date | None, end: str | dt.date | None,
+               default_days: int = 365) -> tuple[dt.date, dt.date]:
+    """Both ends of a range of days. A missing end is today (UTC); a missing start is `default_days` before the end."""
     if end is None:
         end = dt.datetime.now(dt.timezone.utc).date()
     elif isinstance(end, str):
@@ -55,4 +52,11 @@ def date_window(start: str | dt.date | None, end: str | dt.date | None,
         start = end - dt.timedelta(days=default_days)
     elif isinstance(start, str):
         start = dt.date.fromisoformat(start)
-    return date_to_epoch(start), date_to_epoch(end)
+    return start, end
+
+
+def date_window(start: str | dt.date | None, end: str | dt.date | None,
+                default_days: int = 365) -> tuple[int, int]:
+    """[start 00:00, end 00:00) UTC in epoch seconds, with the defaults of `date_range`."""
+    first, last = date_range(start, end, default_days)
+    return date_to_epoch(first), date_to_epoch(last)

@@ -1,10 +1,9 @@
 """Keyed stores: fold fetch histories into one current row per id, upsert
-batches, enforce key and NOT NULL constraints, and switch store versions
-atomically.
+batches, enforce key and NOT NULL constraints, and publish named tables.
 
-A store is a folder of immutable versions plus an append-only commit log.
-Writing a new version never touches the one being read, and a reader always
-sees the last committed version whole.
+A store is a folder of parts that are written once, plus an append-only commit log.
+Writing never touches what is being read, and a reader always sees the last
+committed state whole.
 """
 
 from __future__ import annotations
@@ -12,9 +11,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadlens import schemas as S
 from threadlens.sources import fs
@@ -51,7 +52,7 @@ def quarantine(df: DataFrame, required: Sequence[str], table_name: str,
     )
 
 
-def latest_per_key(df: DataFrame, key: str = "id", order: str = "retrieved_on") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str] = "id", order: str = "retrieved_on") -> DataFrame:
     """Per key, the row with the greatest `order` value.
 
     Rows equal in key and order are copies, so the pick among them is free.
@@ -74,13 +75,14 @@ def current_comments(history: DataFrame) -> DataFrame:
     return latest_per_key(accepted(history, S.REQUIRED_COMMENT))
 
 
-def upsert(store: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
+def upsert(store: DataFrame, batch: DataFrame, key: str | list[str] = "id") -> DataFrame:
     """Replace stored rows by key with batch rows, whole; add new keys; delete nothing.
 
     NULLs in a batch row overwrite stored values. The batch must hold one row
     per key; `latest_per_key` makes it so.
     """
-    kept = store.join(batch.select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else key
+    kept = store.join(batch.select(*keys), keys, "left_anti")
     return kept.unionByName(batch.select(*store.columns))
 
 
@@ -118,16 +120,21 @@ def check_batch(batch: DataFrame, required: Sequence[str], table_name: str) -> N
 
 
 class KeyedStore:
-    """A table keyed by `id`, stored as immutable versions under `root`.
+    """A table keyed by `id` (or `key`), which outlives the runs that change it.
 
-    `commit` writes a new version folder, then appends a commit record that
-    names it; the highest record is the current version. A crash before the
-    record leaves the previous version current and an unreferenced folder.
+    The folder holds parts, written once each, and a log. A commit writes one new part and then a record that
+    names the parts of the table as it now stands: that part alone after `commit`, the earlier ones too after
+    `upsert`. Of rows with the same key, the one in the latest part counts. A crash before the record leaves
+    the table as it was, plus a folder that nothing refers to.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    #: Parts after which an upsert writes the whole table anew.
+    MOST_PARTS = 20
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = ("id",)):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = tuple(key)
 
     @property
     def _log(self) -> str:
@@ -140,24 +147,54 @@ class KeyedStore:
             if n.endswith(".json")
         ]
 
-    def current_version(self) -> str | None:
+    def _last(self) -> dict | None:
         names = [n for n in fs.list_names(self.spark, self._log) if n.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{self._log}/{names[-1]}"))["version"]
+        return json.loads(fs.read_text(self.spark, f"{self._log}/{names[-1]}")) if names else None
+
+    def current_version(self) -> str | None:
+        last = self._last()
+        return last["version"] if last else None
 
     def exists(self) -> bool:
-        return self.current_version() is not None
+        return self._last() is not None
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        last = self._last()
+        if last is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{version}")
+        parts = [self.spark.read.parquet(f"{self.root}/{part}") for part in last["parts"]]
+        if len(parts) == 1:
+            return parts[0]
+        numbered = reduce(DataFrame.unionByName, (df.withColumn("_part", F.lit(i)) for i, df in enumerate(parts)))
+        newest = Window.partitionBy(*self.key).orderBy(F.desc("_part"))
+        return numbered.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn", "_part")
 
     def has_tag(self, tag: str) -> bool:
         return any(c["version"] == tag for c in self.commits())
 
+    def _write(self, df: DataFrame, version: str, earlier: list[str]) -> str:
+        # Sorted files carry tight key ranges, so lookups by key skip row groups.
+        keys = [c for c in self.key if c in df.columns]
+        df = df.sortWithinPartitions(*keys) if keys else df
+        df.write.mode("overwrite").parquet(f"{self.root}/{version}")
+        return self._record(version, [*earlier, version])
+
+    def _record(self, version: str, parts: list[str]) -> str:
+        seq = len(fs.list_names(self.spark, self._log))
+        record = json.dumps({"version": version, "seq": seq, "parts": parts})
+        if not fs.create_text(self.spark, f"{self._log}/{seq:012d}.json", record):
+            raise RuntimeError(f"concurrent writer on {self.root}")
+        return version
+
+    def commit(self, df: DataFrame, tag: str | None = None) -> str:
+        """Make `df` the whole table.
+
+        `tag` names the version; committing a tag that is already current
+        does nothing, which makes a replayed step a no-op.
+        """
+        version = tag or f"v-{uuid.uuid4().hex[:12]}"
+        return version if self.current_version() == version else self._write(df, version, [])
+
     def read_part(self, name: str) -> DataFrame:
         """One table of a multi-table version (see `commit_many`)."""
         version = self.current_version()
@@ -172,34 +209,40 @@ class KeyedStore:
             return version
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{version}/{name}")
-        return self._record(version)
+        return self._record(version, [version])
 
-    def _record(self, version: str) -> str:
-        seq = len(fs.list_names(self.spark, self._log))
-        record = json.dumps({"version": version, "seq": seq})
-        if not fs.create_text(self.spark, f"{self._log}/{seq:012d}.json", record):
-            raise RuntimeError(f"concurrent writer on {self.root}")
-        return version
+    def upsert(self, batch: DataFrame, tag: str | None = None) -> str:
+        """Replace rows by key with batch rows, whole, and add new keys. Only the batch is written.
 
-    def commit(self, df: DataFrame, tag: str | None = None) -> str:
-        """Write `df` as a new version and make it current.
-
-        `tag` names the version; committing a tag that is already current
-        does nothing, which makes a replayed step a no-op.
+        The batch has one row per key. An empty batch and a `tag` that was committed before change nothing.
         """
         version = tag or f"v-{uuid.uuid4().hex[:12]}"
-        if self.current_version() == version:
-            return version
-        if "id" in df.columns:
-            # Sorted files carry tight id ranges, so lookups by id skip row groups.
-            df = df.sortWithinPartitions("id")
-        df.write.mode("overwrite").parquet(f"{self.root}/{version}")
-        return self._record(version)
-
-
-def create_if_absent(spark: SparkSession, root: str, schema) -> KeyedStore:
-    """A store that exists: an empty one with `schema` when none was committed."""
-    store = KeyedStore(spark, root)
+        last = self._last()
+        if batch.isEmpty() or self.has_tag(version):
+            return last["version"] if last else version
+        if last is None:
+            return self._write(batch, version, [])
+        if len(last["parts"]) < self.MOST_PARTS:
+            return self._write(batch.select(*self.read().columns), version, last["parts"])
+        return self._write(upsert(self.read(), batch, list(self.key)), version, [])
+
+
+def create_if_absent(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str] = ("id",)) -> KeyedStore:
+    """The store under `root`; an empty one with `schema` is made if there is none yet."""
+    store = KeyedStore(spark, root, key)
     if not store.exists():
         store.commit(spark.createDataFrame([], schema), tag="v-empty")
     return store
+
+
+def publish_table(df: DataFrame, name: str, location: str, description: str | None = None) -> DataFrame:
+    """Replace the catalog table `name` by a full copy of `df`, and return it.
+
+    The copy is written to a new folder under `location` first. Only then does the table point to it, so readers
+    never see half a copy and a failed run leaves the old one. Column comments in the schema are kept.
+    """
+    spark, path = df.sparkSession, f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema, description=description)
+    return spark.table(name)

@@ -1,24 +1,22 @@
 """Ingest and publish: load threads from the JSON archive, clean and validate
 them, upsert posts and comments into keyed stores, and publish full copies.
 
-An ingest run has three steps, each durable and skipped on restart:
+An ingest run has three steps, each durable and skipped when the run is resumed:
 
 1. `batch`: the chosen archive threads are parsed, cleaned and split into
    accepted post rows, accepted comment rows and quarantined rows, written to
    the run folder (a `_SUCCESS` marker says the step finished);
-2. `posts`: the post store gets a new version, committed under the run id;
+2. `posts`: the batch is upserted into the post store under the run id;
 3. `comments`: the same for the comment store.
 
-A commit is a new version folder plus a commit record, so readers see either
-the old or the new store, never half of one. Re-running with the same run id
-skips committed steps, and re-applying a batch replaces rows with themselves,
-so any number of restarts ends in the same stores as one uninterrupted run.
+A commit writes the batch next to the stored rows and then a record, so readers see either
+the old or the new store, never half of one. Every run has an id of its own. Passing the id
+of a stopped run resumes it, with the same result as if it had never stopped.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,33 +28,28 @@ from threadlens.operators import stores
 from threadlens.sources import archive, fs
 from threadlens.sources.tables import seed_fullnames
 
-STEPS = ("batch", "posts", "comments")
-
-
-class IngestStopped(RuntimeError):
-    """Raised when a run is told to stop after a step (to exercise restarts)."""
+STEPS = ("posts", "comments")
 
 
 @dataclass
 class Selection:
-    """Which archive threads to load: seed ids, or a community and a UTC date range."""
+    """Which archive threads to load: seed ids or post fullnames, or a community and a UTC date range."""
 
     seeds: DataFrame | None = None
+    names: DataFrame | None = None
     community: str | None = None
     start: str | None = None
     end: str | None = None
 
-    def describe(self) -> str:
-        return json.dumps({"community": self.community, "start": self.start, "end": self.end,
-                           "seeds": self.seeds is not None}, sort_keys=True)
-
 
 def select_threads(lines: DataFrame, selection: Selection) -> DataFrame:
     """The newest line of every selected thread, parsed."""
     parsed = archive.parsed_lines(lines)
+    names = selection.names
     if selection.seeds is not None:
-        names = seed_fullnames(selection.seeds).select(F.col("fullname").alias("name")).distinct()
-        parsed = parsed.join(names, "name", "left_semi")
+        names = seed_fullnames(selection.seeds).select(F.col("fullname").alias("name"))
+    if names is not None:
+        parsed = parsed.join(names.select("name").distinct(), "name", "left_semi")
     if selection.community is not None or selection.start or selection.end:
         lo, hi = date_window(selection.start, selection.end)
         parsed = parsed.where(
@@ -67,36 +60,24 @@ def select_threads(lines: DataFrame, selection: Selection) -> DataFrame:
 
 
 def archive_batch(lines: DataFrame, selection: Selection) -> tuple[DataFrame, DataFrame]:
-    """Cleaned raw post rows (22 columns) and comment rows (16 columns)."""
+    """Cleaned raw post rows (22 columns) and comment rows (16 columns), each with its line's `retrieved_on`."""
     threads = select_threads(lines, selection)
-    posts = archive.post_rows(threads)
-    comments = archive.comment_rows(archive.replies(threads))
+    posts = threads.select(*archive.clean_record(F.col("v"), S.RAW_POST), "retrieved_on")
+    comments = archive.replies(threads).select(*archive.clean_record(F.col("v"), S.RAW_COMMENT), "retrieved_on")
     return posts, comments
 
 
 def split_batch(posts: DataFrame, comments: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(accepted posts, accepted comments, quarantined rows with reasons).
 
-    Rows missing a required column are rejected per column. Exact repeats
-    collapse; an id held by rows that differ (a comment found in two threads
-    with other content) has no single newest row, so all its rows are
-    rejected as a key conflict rather than picked at random.
+    Rows missing a required column are rejected, with a row per such column. If threads share a comment id, the
+    row from the line with the greatest `retrieved_on` counts, then the one of the greatest thread.
     """
-    parts = []
-    kept = {}
-    for name, df, required in (("submissions", posts, S.REQUIRED_POST),
-                               ("comments", comments, S.REQUIRED_COMMENT)):
-        parts.append(stores.quarantine(df, required, name, order=None))
-        ok = stores.accepted(df, required).distinct()
-        clash = ok.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
-        parts.append(clash.select(F.lit(name).alias("table_name"), "id",
-                                  F.lit(None).cast("long").alias("retrieved_on"),
-                                  F.lit("key_conflict").alias("reason")))
-        kept[name] = ok.join(clash, "id", "left_anti")
-    rejected = parts[0]
-    for part in parts[1:]:
-        rejected = rejected.unionByName(part)
-    return kept["submissions"], kept["comments"], rejected
+    rejected = stores.quarantine(posts, S.REQUIRED_POST, "submissions").unionByName(
+        stores.quarantine(comments, S.REQUIRED_COMMENT, "comments"))
+    newest = lambda df, required, tie: stores.latest_per_key(
+        stores.accepted(df, required).withColumn("_age", F.struct("retrieved_on", tie)), order="_age").drop("_age", "retrieved_on")
+    return newest(posts, S.REQUIRED_POST, "name"), newest(comments, S.REQUIRED_COMMENT, "link_id"), rejected
 
 
 def raw_store(history: DataFrame, kind: str) -> DataFrame:
@@ -123,49 +104,39 @@ class ForumStores:
             self.comments.commit(raw_store(comment_history, "comments"), tag="v-initial")
         return self
 
-    def run_dir(self, run_id: str) -> str:
-        return f"{self.root}/_runs/{run_id}"
-
-    def ingest(self, lines: DataFrame, selection: Selection, run_id: str | None = None,
-               stop_after: str | None = None) -> str:
-        """Upsert the selected threads into both stores; returns the run id."""
-        run_id = run_id or default_run_id(selection)
-        run = self.run_dir(run_id)
-        batch_dir = f"{run}/batch"
-        if not fs.exists(self.spark, f"{batch_dir}/_SUCCESS"):
-            posts, comments = archive_batch(lines, selection)
-            ok_posts, ok_comments, rejected = split_batch(posts, comments)
-            ok_posts.write.mode("overwrite").parquet(f"{batch_dir}/posts")
-            ok_comments.write.mode("overwrite").parquet(f"{batch_dir}/comments")
-            rejected.write.mode("overwrite").parquet(f"{batch_dir}/quarantine")
-            fs.create_text(self.spark, f"{batch_dir}/_SUCCESS", run_id)
-        _maybe_stop(stop_after, "batch")
-        for step, store in (("posts", self.posts), ("comments", self.comments)):
-            tag = f"v-{run_id}"
-            committed = any(c["version"] == tag for c in store.commits())
-            if not committed:
-                batch = self.spark.read.parquet(f"{batch_dir}/{step}")
-                if not batch.isEmpty():
-                    store.commit(stores.upsert(store.read(), batch), tag=tag)
-            _maybe_stop(stop_after, step)
+    def batch_dir(self, run_id: str) -> str:
+        return f"{self.root}/_runs/{run_id}/batch"
+
+    def write_batch(self, lines: DataFrame, selection: Selection, run_id: str) -> None:
+        """Clean the selected threads and write accepted and quarantined rows, unless this run did so before."""
+        batch = self.batch_dir(run_id)
+        if fs.exists(self.spark, f"{batch}/_SUCCESS"):
+            return
+        ok_posts, ok_comments, rejected = split_batch(*archive_batch(lines, selection))
+        ok_posts.write.mode("overwrite").parquet(f"{batch}/posts")
+        ok_comments.write.mode("overwrite").parquet(f"{batch}/comments")
+        rejected.write.mode("overwrite").parquet(f"{batch}/quarantine")
+        fs.create_text(self.spark, f"{batch}/_SUCCESS", run_id)
+
+    def apply(self, run_id: str, step: str) -> None:
+        """Upsert a run's rows into one store (`posts` or `comments`), unless this run did so before."""
+        store = {"posts": self.posts, "comments": self.comments}[step]
+        store.upsert(self.spark.read.parquet(f"{self.batch_dir(run_id)}/{step}"), tag=f"v-{run_id}")
+
+    def ingest(self, lines: DataFrame, selection: Selection, run_id: str | None = None) -> str:
+        """Upsert the selected threads into both stores; returns the run id, which resumes this run if passed in."""
+        run_id = run_id or uuid.uuid4().hex[:16]
+        self.write_batch(lines, selection, run_id)
+        for step in STEPS:
+            self.apply(run_id, step)
         return run_id
 
     def quarantine(self, run_id: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.run_dir(run_id)}/batch/quarantine")
-
-
-def _maybe_stop(stop_after: str | None, step: str) -> None:
-    if stop_after == step:
-        raise IngestStopped(f"stopped after step {step}")
-
-
-def default_run_id(selection: Selection) -> str:
-    """A run id that is the same for the same selection, so a restart resumes."""
-    return hashlib.sha1(selection.describe().encode()).hexdigest()[:16]
+        return self.spark.read.parquet(f"{self.batch_dir(run_id)}/quarantine")
 
 
 def publish(df: DataFrame, destination: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Replace the destination with a full copy of `df`; return the published table.
+    """Replace the destination folder with a full copy of `df`; return the published table.
 
     The source must not be read from `destination` itself (an overwrite
     deletes the files it reads).

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas as S
 from threadlens.functions.quantiles import sketched_rank
-from threadlens.functions.time import date_window
+from threadlens.functions.time import date_range, date_window
 from threadlens.operators import stores
-from threadlens.plans.ingest import ForumStores, IngestStopped, Selection, publish
+from threadlens.plans.ingest import ForumStores, Selection, publish
 from threadlens.session import new_work_dir
 from threadlens.sources import archive, tables
 
-# Default community and UTC date range of the archive searches and range
-# ingests: the busiest community and the archive's first year.
+# Default community and UTC date range of archive searches: the busiest community and the archive's first year.
 DEFAULT_COMMUNITY = None
 DEFAULT_START = "2023-01-01"
 DEFAULT_END = "2024-01-01"
@@ -155,7 +154,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str, cutoff: int | None = None)
 
     The default cutoff is the sketched median fetch time. The merged store is written to
     a new version and then made current; the version being read is never
-    overwritten. Applying the batch a second time changes nothing.
+    overwritten.
     """
     history = tables.read_posts(spark, data_dir).where(F.col("name").isNotNull())
     if cutoff is None:
@@ -163,9 +162,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str, cutoff: int | None = None)
     store = stores.KeyedStore(spark, new_work_dir(spark, "upsert"))
     store.commit(stores.latest_per_key(history.where(F.col("retrieved_on") < cutoff)))
     batch = stores.latest_per_key(history.where(F.col("retrieved_on") >= cutoff))
-    for _ in range(2):
-        if not batch.isEmpty():
-            store.commit(stores.upsert(store.read(), batch))
+    store.upsert(batch)
     return store.read()
 
 
@@ -186,17 +183,10 @@ def publish_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(st.comments.read(), f"{work}/published/comments")
 
 
-def _ingest(spark: SparkSession, data_dir: str, selection: Selection,
-            stops: tuple[str, ...] = ()) -> ForumStores:
+def _ingest(spark: SparkSession, data_dir: str, selection: Selection) -> ForumStores:
     st = ForumStores(spark, new_work_dir(spark, "ingest") + "/stores").seed_from(
         tables.read_posts(spark, data_dir), tables.read_comments(spark, data_dir))
-    lines = tables.read_archive(spark, data_dir)
-    for step in stops:
-        try:
-            st.ingest(lines, selection, stop_after=step)
-        except IngestStopped:
-            pass
-    st.ingest(lines, selection)
+    st.ingest(tables.read_archive(spark, data_dir), selection)
     return st
 
 
@@ -208,20 +198,14 @@ def ingest_seed_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_community_range(spark: SparkSession, data_dir: str,
                            community: str | None = DEFAULT_COMMUNITY,
-                           start: str | None = DEFAULT_START,
-                           end: str | None = DEFAULT_END) -> DataFrame:
-    """Upsert one community's threads created in [start, end) UTC; return the post store."""
-    community = community or busiest_community(tables.read_archive(spark, data_dir))
-    sel = Selection(community=community, start=start, end=end)
-    return _ingest(spark, data_dir, sel).posts.read()
-
+                           start: str | None = None, end: str | None = None) -> DataFrame:
+    """Upsert one community's threads created in [start, end) UTC; return the post store.
 
-def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seed ingest stopped after each step in turn and restarted; the final
-    post store equals that of one uninterrupted run."""
-    seeds = tables.read_seed_table(spark, data_dir)
-    st = _ingest(spark, data_dir, Selection(seeds=seeds), stops=("batch", "posts", "batch", "comments"))
-    return st.posts.read()
+    Without `end` the range ends today, and without `start` it begins 365 days before its end.
+    """
+    community = community or busiest_community(tables.read_archive(spark, data_dir))
+    start, end = (str(d) for d in date_range(start, end))
+    return _ingest(spark, data_dir, Selection(community=community, start=start, end=end)).posts.read()
 
 
 def refresh_and_publish(spark: SparkSession, data_dir: str, refresh: bool = True,

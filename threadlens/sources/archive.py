@@ -69,16 +69,64 @@ HALF_CHARACTER = re.compile("[\ud800-\udfff]")
 
 
 def _to_json(node: dict) -> str:
-    """A record as JSON without its replies; half of a surrogate pair becomes U+FFFD."""
-    flat = {k: v for k, v in node.items() if k != "replies"}
+    """A record as JSON without its replies; half of a surrogate pair becomes U+FFFD.
+
+    Of other objects and lists no column keeps anything but an author's name, so they are left empty.
+    """
+    flat = {k: v if not isinstance(v, (dict, list)) else [] for k, v in node.items() if k != "replies"}
+    author = node.get("author")
+    if isinstance(author, dict) and not isinstance(author.get("name"), (dict, list)):
+        flat["author"] = {"name": author.get("name")}
     return HALF_CHARACTER.sub("\ufffd", json.dumps(flat, ensure_ascii=False))
 
 
+#: A bracket, comma or colon, a string, or another scalar.
+JSON_TOKEN = re.compile(r'\s*(?:([{}\[\],:])|("[^"\\]*(?:\\.[^"\\]*)*")|([^\s{}\[\],:"]+))')
+
+
+def _load_deep(record: str) -> object:
+    """Read JSON that is nested too deeply for the parser of the standard library."""
+    holder: list = []
+    stack: list[dict | list] = [holder]
+    keys: list = [None]
+    at, record = 0, record.rstrip()
+    while at < len(record):
+        token = JSON_TOKEN.match(record, at)
+        if not token or not stack:
+            raise ValueError(f"no JSON at character {at}")
+        at = token.end()
+        mark = token[1]
+        if mark in ("}", "]"):
+            stack.pop()
+            keys.pop()
+        elif mark not in (",", ":"):
+            value = {"{": dict, "[": list}[mark]() if mark else json.loads(token[2] or token[3])
+            around = stack[-1]
+            if isinstance(around, list):
+                around.append(value)
+            elif keys[-1] is None:
+                keys[-1] = value
+                continue
+            else:
+                around[keys[-1]], keys[-1] = value, None
+            if mark:
+                stack.append(value)
+                keys.append(None)
+    if len(stack) != 1 or len(holder) != 1:
+        raise ValueError("unfinished JSON")
+    return holder[0]
+
+
 def _load(record: str | None) -> dict | None:
     """The object that an archive line holds, if it holds one."""
     try:
         root = json.loads(record) if record else None
-    except (ValueError, RecursionError):
+    except RecursionError:
+        try:
+            root = _load_deep(record)
+        except (ValueError, TypeError):
+            return None
+    except ValueError:
         return None
     return root if isinstance(root, dict) else None
 
@@ -132,6 +180,8 @@ def post_rows(parsed: DataFrame) -> DataFrame:
 
 REPLY_SCHEMA = T.StructType([
     T.StructField("post_name", T.StringType()),
+    T.StructField("subreddit", T.StringType()),
+    T.StructField("retrieved_on", T.LongType()),
     T.StructField("depth", T.IntegerType()),
     T.StructField("reply", T.StringType()),
 ])
@@ -158,20 +208,21 @@ CHUNK_REPLIES = 10_000
 
 def _flatten_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = ((name, depth, reply) for record, name in zip(batch["record"], batch["name"])
-                 for depth, reply in _walk(record))
+        lines = zip(batch["name"], batch["subreddit"], batch["retrieved_on"].astype("Int64"), batch["record"])
+        found = ((*line, depth, reply) for *line, record in lines for depth, reply in _walk(record))
         while rows := list(islice(found, CHUNK_REPLIES)):
-            yield pd.DataFrame(rows, columns=["post_name", "depth", "reply"])
+            chunk = pd.DataFrame(rows, columns=REPLY_SCHEMA.names)
+            yield chunk.astype({"retrieved_on": "Int64"})
 
 
 def replies(threads: DataFrame) -> DataFrame:
-    """Every reply of every thread line: post_name, depth, reply variant `v`.
+    """Every reply of every thread line: post_name, subreddit and retrieved_on of the line, depth, reply variant `v`.
 
     Each thread line is walked by one task (a line cannot be split); lines
     come hash-partitioned by name from `newest_per_post`.
     """
-    flat = threads.select("record", "name").mapInPandas(_flatten_batches, REPLY_SCHEMA)
-    return flat.select("post_name", "depth", F.parse_json("reply").alias("v"))
+    flat = threads.select("record", "name", "subreddit", "retrieved_on").mapInPandas(_flatten_batches, REPLY_SCHEMA)
+    return flat.select("post_name", "subreddit", "retrieved_on", "depth", F.parse_json("reply").alias("v"))
 
 
 def comment_rows(reply_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -36,3 +37,17 @@ def fetch_in_batches(ids: DataFrame, column: str, fetch: Callable[[list[str]], p
     if partitions:
         source = source.repartition(partitions)
     return source.mapInPandas(run, schema)
+
+
+def number_requests(names: DataFrame, column: str, size: int = 100) -> DataFrame:
+    """The distinct names and the `request` that asks for each; no request has more than `size` names.
+
+    Every partition fills requests of its own, so names are never counted through in one place. Write the
+    result before using it: numbers can change when it is computed again.
+    """
+    row = F.col("_row")
+    in_partition = row.bitwiseAND((1 << 33) - 1)
+    return (
+        names.where(F.col(column).isNotNull()).select(column).distinct().withColumn("_row", F.monotonically_increasing_id())
+        .select(column, F.concat_ws("-", F.shiftright(row, 33), F.floor(in_partition / size)).alias("request"))
+    )

@@ -83,11 +83,8 @@ def ingest_archive_stream(feed: DataFrame, store_root: str, checkpoint: str,
         parsed.where(F.col("v").isNull()).select("record").write.mode("overwrite").parquet(
             f"{store_root}/_quarantine/batch={batch_id}/unparsable")
         threads = archive.newest_per_post(parsed.where(F.col("v").isNotNull()))
-        reps = archive.replies(threads.select("name", "record", "retrieved_on"))
-        rows = reps.join(
-            threads.select(F.col("name").alias("post_name"), F.col("retrieved_on").alias("line_retrieved_on")),
-            "post_name",
-        ).select(*archive.clean_record(F.col("v"), S.RAW_COMMENT), "line_retrieved_on")
+        rows = archive.replies(threads).select(
+            *archive.clean_record(F.col("v"), S.RAW_COMMENT), F.col("retrieved_on").alias("line_retrieved_on"))
         stores.quarantine(rows, S.REQUIRED_COMMENT, "comments", order="line_retrieved_on") \
             .write.mode("overwrite").parquet(f"{store_root}/_quarantine/batch={batch_id}/rows")
         _merge_latest(store, stores.accepted(rows, S.REQUIRED_COMMENT), batch_id,
