@@ -7,7 +7,7 @@ aggregates; none collects a group's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.quantiles import nearest_rank
@@ -178,3 +178,38 @@ def distinct_authors_estimate(posts: DataFrame, comments: DataFrame, rsd: float
     c = comments.where(_real_author()).select("subreddit", utc_month("created_utc").alias("month"), "author")
     return p.unionByName(c).groupBy("subreddit", "month").agg(
         F.approx_count_distinct("author", rsd).cast("long").alias("authors_estimate"))
+
+
+def author_retention(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """How many of each month's newcomers to a community are active there again, by calendar months since.
+
+    A newcomer's cohort is the first UTC month in which they posted or commented in the community.
+    """
+    acts = posts.select("subreddit", "author", "created_utc").unionByName(comments.select("subreddit", "author", "created_utc"))
+    months = acts.where(_real_author()).select("subreddit", "author", utc_month("created_utc").alias("month")).distinct()
+    since = months.withColumn("cohort", F.min("month").over(Window.partitionBy("subreddit", "author")))
+    later = F.months_between("month", "cohort").cast("int")
+    active = since.groupBy("subreddit", "cohort", later.alias("months_later")).agg(F.count("*").alias("active"))
+    size = F.first("active").over(Window.partitionBy("subreddit", "cohort").orderBy("months_later"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("active") / F.col("cohort_size"))
+
+
+def linked_sites(text: Column) -> Column:
+    """The distinct sites that a text links to: lower-case hosts without a leading `www.`; NULL text has none."""
+    hosts = F.regexp_extract_all(text, F.lit("(?i)https?://(?=([a-z0-9.-]*))"), 1)
+    site = lambda host: F.regexp_replace(F.regexp_replace(F.lower(host), r"\.+$", ""), r"^www\.", "")
+    return F.array_distinct(F.filter(F.transform(F.coalesce(hosts, F.array().cast("array<string>")), site), lambda s: s.contains(".")))
+
+
+def cited_sites(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per community and site: posts and comments that link to it, their distinct authors and the first time.
+
+    Links count in the target of link posts, in post texts and in comments, once per post or comment.
+    """
+    target = F.when(~F.col("is_self"), F.col("url"))
+    sites = F.array_union(linked_sites(target), linked_sites(F.col("selftext")))
+    said = lambda df, found, kind: df.select("subreddit", "author", "created_utc", F.explode(found).alias("site"), F.lit(kind).alias("kind"))
+    links = said(posts, sites, "post").unionByName(said(comments, linked_sites(F.col("body")), "comment"))
+    return links.groupBy("subreddit", "site").agg(
+        F.count_if(F.col("kind") == "post").alias("posts"), F.count_if(F.col("kind") == "comment").alias("comments"),
+        F.count_distinct(F.when(_real_author(), F.col("author"))).alias("authors"), F.min("created_utc").alias("first_cited"))

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import GONE_MARKERS, STOP_WORDS, free_of, tokenize
-from threadlens.operators import activity, similarity, trees
+from threadlens.operators import activity, histories, influence, phrases, similarity, trees
 from threadlens.plans.models import Forum
 from threadlens.sources import tables
+from threadlens.sources.staging import WorkDir
+
+#: Post columns that change with time on their own and are no part of what a post says.
+POST_COUNTERS = ("score", "ups", "upvote_ratio", "num_comments", "num_crossposts", "subreddit_subscribers")
 
 
 def community_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +118,44 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str, t: float = 0.8) ->
 def approx_near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy post pairs found by MinHash banding."""
     return similarity.minhash_near_duplicates(_post_sets(spark, data_dir), "id")
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors by influence in the network of replies."""
+    f = Forum.read(spark, data_dir)
+    return influence.author_influence(influence.reply_counts(f.posts(), f.comments()), WorkDir(spark, "influence"))
+
+
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many newcomers of each month stay active in a community."""
+    f = Forum.read(spark, data_dir)
+    return activity.author_retention(f.posts(), f.comments())
+
+
+def cited_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web sites that each community refers to."""
+    f = Forum.read(spark, data_dir)
+    return activity.cited_sites(f.posts(), f.comments())
+
+
+def key_phrases(spark: SparkSession, data_dir: str, least_threads: int = 5) -> DataFrame:
+    """Two-word terms of live post texts, titles and comments."""
+    f = Forum.read(spark, data_dir)
+    posts, comments = f.text_posts(), f.live_comments()
+    texts = posts.select(F.col("id").alias("thread"), F.explode(F.array("title", "selftext")).alias("text")).unionByName(
+        comments.select(F.col("submission_id").alias("thread"), F.col("body").alias("text")))
+    return phrases.key_phrases(texts, WorkDir(spark, "phrases"), least_threads)
+
+
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wording, author and flair that a post ever had, with the time it was valid; stored as a table."""
+    posts = tables.read_posts(spark, data_dir)
+    content = [c for c in posts.columns if c not in (*POST_COUNTERS, "retrieved_on")]
+    return WorkDir(spark, "history").write(histories.content_versions(posts, content), "post_history")
+
+
+def scrub_deleted_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite both fetch histories without what was deleted since; return that of the comments."""
+    work = WorkDir(spark, "scrubbed")
+    work.write(histories.scrub(tables.read_posts(spark, data_dir), "selftext"), "submissions.parquet")
+    return work.write(histories.scrub(tables.read_comments(spark, data_dir), "body"), "comments.parquet")
