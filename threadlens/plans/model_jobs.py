@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.quantiles import nearest_rank, sketched_rank
+from threadlens.functions.text import DEFAULT_ORIGIN
 from threadlens.operators import checks, documents, scoring, tfidf, vocabulary
 from threadlens.plans.models import Forum
 from threadlens.sources import tables
@@ -29,14 +30,14 @@ def _forum(spark: SparkSession, data_dir: str) -> Forum:
 
 # --- base relations ----------------------------------------------------------
 
-def base_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20-column base post relation over the current post store."""
-    return Forum.read(spark, data_dir).base_submissions()
+def base_submissions(spark: SparkSession, data_dir: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    """The 20-column base post relation over the current post store; links begin with `origin`."""
+    return Forum.read(spark, data_dir, origin).base_submissions()
 
 
-def base_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-column base comment relation over the current comment store."""
-    return Forum.read(spark, data_dir).base_comments()
+def base_comments(spark: SparkSession, data_dir: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    """The 14-column base comment relation over the current comment store; links begin with `origin`."""
+    return Forum.read(spark, data_dir, origin).base_comments()
 
 
 def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
