@@ -1,8 +1,12 @@
 """Influence of authors in the network of replies.
 
 An author passes their influence on to those they answer, in proportion to the number of answers. The values
-solve r = teleport / n + damping * (what comes in by replies + an equal share of what those hold who answer nobody).
-Each round applies the right-hand side once, with one join and one aggregation by author.
+solve r = (1 - damping) / n + damping * (what comes in by replies + an equal share of what those hold who answer nobody).
+
+What is shared equally is the same for everybody, so r is in proportion to the solution of the simpler
+x = 1 + damping * (what comes in by replies), which needs no sum over all authors. Each round applies its right-hand side once,
+with one join and one aggregation by author. Once no x moves by more than e in a round, all
+later changes together are, author by author, at most e times the exact x.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 from threadlens.operators.activity import DELETED_AUTHOR
 from threadlens.sources.staging import WorkDir
 
+#: Rounds between two written tables, which cut the lineage.
+ROUNDS_PER_WRITE = 4
+
 
 def reply_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """How often each author (`giver`) answered each other one (`taker`): `replies`.
@@ -31,25 +38,26 @@ def reply_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def author_influence(replies: DataFrame, work: WorkDir, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Per author who gave or got a reply: `influence` (sums to 1), `replies_received` and `repliers`.
 
-    Rounds end when no value moves by more than `tolerance` times the share that every author gets anyway. From
-    then on the remaining changes are, author by author, at most `tolerance` times the exact value.
+    Every value is within `tolerance` of the exact one, as a share of it.
     """
     replies = work.write(replies, "replies")
     given = replies.groupBy("giver").agg(F.sum("replies").alias("given"))
     shares = work.write(replies.join(given, "giver").select("giver", "taker", (F.col("replies") / F.col("given")).alias("share")), "shares")
+    weight = lambda passed: 1 + damping * F.coalesce(passed, F.lit(0.0))
+    passed, moved, turn = None, 1.0, 0
+    while moved > tolerance / 3:
+        for _ in range(ROUNDS_PER_WRITE):
+            before = passed if passed is not None else shares.select(F.col("taker").alias("author"), F.lit(0.0).alias("passed")).distinct()
+            passed = shares.join(before.withColumnRenamed("author", "giver"), "giver", "left").groupBy(
+                F.col("taker").alias("author")).agg(F.sum(F.col("share") * weight("passed")).alias("passed"))
+        steps = passed.join(before.withColumnRenamed("passed", "before"), "author")
+        passed, turn = work.write(steps.withColumn("moved", damping * F.abs(F.col("passed") - F.col("before"))), f"round_{turn}"), turn + 1
+        moved = passed.agg(F.max("moved")).first()[0] or 0.0
+        passed = passed.select("author", "passed")
     got = replies.groupBy(F.col("taker").alias("author")).agg(
         F.sum("replies").alias("replies_received"), F.count("*").alias("repliers"))
-    authors = work.write(got.join(given.select(F.col("giver").alias("author"), F.lit(True).alias("gives")), "author", "full").select(
-        "author", F.coalesce("replies_received", F.lit(0)).cast("long").alias("replies_received"),
-        F.coalesce("repliers", F.lit(0)).cast("long").alias("repliers"), F.coalesce("gives", F.lit(False)).alias("gives")), "authors")
-    n = authors.count()
-    ranks, turn = authors.withColumn("influence", F.lit(1.0 / max(n, 1))), 0
-    moved, idle = 1.0, ranks.agg(F.sum(F.when(~F.col("gives"), F.col("influence")))).first()[0] or 0.0
-    while n and moved > tolerance * (1 - damping) / n:
-        passed = shares.join(ranks.select(F.col("author").alias("giver"), "influence"), "giver").groupBy(
-            F.col("taker").alias("author")).agg(F.sum(F.col("influence") * F.col("share")).alias("passed"))
-        value = (1 - damping) / n + damping * (F.coalesce("passed", F.lit(0.0)) + idle / n)
-        ranks, turn = work.write(ranks.withColumnRenamed("influence", "before").drop("moved").join(passed, "author", "left").withColumn(
-            "influence", value).withColumn("moved", F.abs(F.col("influence") - F.col("before"))).drop("before", "passed"), f"round_{turn}"), turn + 1
-        moved, idle = ranks.agg(F.max("moved"), F.coalesce(F.sum(F.when(~F.col("gives"), F.col("influence"))), F.lit(0.0))).first()
-    return ranks.select("author", "influence", "replies_received", "repliers")
+    weighed = work.write(given.select(F.col("giver").alias("author")).join(got, "author", "full").join(passed, "author", "left").select(
+        "author", weight("passed").alias("weight"), F.coalesce("replies_received", F.lit(0)).cast("long").alias("replies_received"),
+        F.coalesce("repliers", F.lit(0)).cast("long").alias("repliers")), "weights")
+    return weighed.crossJoin(F.broadcast(weighed.agg(F.sum("weight").alias("total")))).select(
+        "author", (F.col("weight") / F.col("total")).alias("influence"), "replies_received", "repliers")

@@ -162,7 +162,8 @@ class KeyedStore:
         last = self._last()
         if last is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        parts = [self.spark.read.parquet(f"{self.root}/{part}") for part in last["parts"]]
+        schema = T.StructType.fromJson(last["schema"])
+        parts = [self.spark.read.schema(schema).parquet(f"{self.root}/{part}") for part in last["parts"]]
         if len(parts) == 1:
             return parts[0]
         numbered = reduce(DataFrame.unionByName, (df.withColumn("_part", F.lit(i)) for i, df in enumerate(parts)))
@@ -177,11 +178,11 @@ class KeyedStore:
         keys = [c for c in self.key if c in df.columns]
         df = df.sortWithinPartitions(*keys) if keys else df
         df.write.mode("overwrite").parquet(f"{self.root}/{version}")
-        return self._record(version, [*earlier, version])
+        return self._record(version, [*earlier, version], df.schema)
 
-    def _record(self, version: str, parts: list[str]) -> str:
+    def _record(self, version: str, parts: list[str], schema: T.StructType | None = None) -> str:
         seq = len(fs.list_names(self.spark, self._log))
-        record = json.dumps({"version": version, "seq": seq, "parts": parts})
+        record = json.dumps({"version": version, "seq": seq, "parts": parts, "schema": schema and schema.jsonValue()})
         if not fs.create_text(self.spark, f"{self._log}/{seq:012d}.json", record):
             raise RuntimeError(f"concurrent writer on {self.root}")
         return version
