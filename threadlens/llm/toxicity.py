@@ -141,11 +141,12 @@ class _Landmarks:
         at = np.full(_CODES**3, len(self.numbers))
         at[self.numbers] = np.arange(len(self.numbers))
         out = np.zeros((len(strings), len(self.strings)))
-        codes, owner = _windows(strings)
-        every, scale = _features(codes)
-        for number, weight, exists in every:
-            r, c = np.nonzero(exists & (at[number] < len(self.numbers)))
-            np.add.at(out, owner[r], self.table[at[number[r, c]]] * (weight / scale[r])[:, None])
+        for start in range(0, len(strings), 500):  # a row of the table per subsequence takes much memory
+            codes, owner = _windows(strings[start : start + 500])
+            every, scale = _features(codes)
+            for number, weight, exists in every:
+                r, c = np.nonzero(exists & (at[number] < len(self.numbers)))
+                np.add.at(out, start + owner[r], self.table[at[number[r, c]]] * (weight / scale[r])[:, None])
         return out
 
     def fold(self, weights: np.ndarray) -> np.ndarray:
@@ -221,13 +222,21 @@ def telling_strings(toxic: list[set[str]], clean: list[set[str]], least: float =
     for i, doc in enumerate(toxic):
         for s in doc:
             held_by.setdefault(s, []).append(i)
-    with_piece: dict[str, list[str]] = {}
+    # Most pieces are in too few toxic documents to tell anything, even if no clean one held them.
+    at_most: dict[str, int] = {}
+    for s, docs in held_by.items():
+        for piece in _pieces(s):
+            at_most[piece] = at_most.get(piece, 0) + len(docs)
+    few = next((n for n in range(1, len(toxic) + 1) if _evidence(n, len(toxic), 0, len(clean)) > least), len(toxic) + 1)
+    with_piece: dict[str, list[str]] = {piece: [] for piece, n in at_most.items() if n >= few}
+    del at_most
     for s in held_by:
         for piece in _pieces(s):
-            with_piece.setdefault(piece, []).append(s)
+            if piece in with_piece:
+                with_piece[piece].append(s)
     in_clean: dict[str, int] = {}
     for doc in clean:
-        for piece in set().union(*map(_pieces, doc)) if doc else ():
+        for piece in with_piece.keys() & set().union(*map(_pieces, doc)) if doc else ():
             in_clean[piece] = in_clean.get(piece, 0) + 1
 
     found: dict[str, int] = {}
