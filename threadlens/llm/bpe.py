@@ -35,9 +35,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 #: A space beside other white space, or at the end.
 SPACE_RUN = re.compile(r" (?:\s|$|(?<=\s\s))")
 #: Words in each table of a worker, about 150 bytes each.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 80_000
 #: Pairs of tokens of which a worker remembers whether one may follow the other, about 150 bytes each.
-REMEMBERED_ARCS = 500_000
+REMEMBERED_ARCS = 200_000
 #: Bytes by which labels are looked up, and the label lengths to try where no longer label begins.
 START, SHORT = 5, (4, 3, 2, 1)
 #: Marks that are a piece of their own after letters.
