@@ -35,7 +35,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 #: A space beside other white space, or at the end.
 SPACE_RUN = re.compile(r" (?:\s|$|(?<=\s\s))")
 #: Words in each table of a worker, about 150 bytes each.
-REMEMBERED_WORDS = 80_000
+REMEMBERED_WORDS = 120_000
 #: Pairs of tokens of which a worker remembers whether one may follow the other, about 150 bytes each.
 REMEMBERED_ARCS = 200_000
 #: Bytes by which labels are looked up, and the label lengths to try where no longer label begins.
@@ -188,11 +188,17 @@ class Encoder:
     def __init__(self, automaton: Automaton):
         self.automaton = automaton
         self.split = regex.compile(SPLIT).findall
-        self.pieces = Words(lambda w: array("i", automaton.encode_word(w.encode())).tobytes())
+        self.pieces = Words(self._packed_piece)
         self.after_space = Words(self._packed_after_space)
         names = sorted(automaton.added, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
+    def _packed_piece(self, piece: str) -> bytes:
+        """Ids of one piece of the split pattern; both tables share those of a word behind a space."""
+        if piece[0] == " " and piece[1:].isalpha():
+            return self.after_space[piece[1:]]
+        return array("i", self.automaton.encode_word(piece.encode())).tobytes()
+
     def _packed_after_space(self, word: str) -> bytes:
         """Ids of a space and what follows it up to the next space; letters alone are one word."""
         if word.isalpha():
