@@ -165,9 +165,9 @@ class Automaton:
 class Words(dict):
     """Ids of the words met lately, as int32 bytes. When full, words not asked for since the last time go."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, most: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
         self.before: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -175,7 +175,7 @@ class Words(dict):
         if ids is None:
             ids = self.encode(word)
         if len(word) <= 64:
-            if len(self) >= REMEMBERED_WORDS:
+            if len(self) >= self.most:
                 self.before = dict(self)
                 self.clear()
             self[word] = ids
@@ -185,11 +185,11 @@ class Words(dict):
 class Encoder:
     """Text to ids: splits a text and keeps the ids of the words it has met."""
 
-    def __init__(self, automaton: Automaton):
+    def __init__(self, automaton: Automaton, remembered: int = REMEMBERED_WORDS):
         self.automaton = automaton
         self.split = regex.compile(SPLIT).findall
-        self.pieces = Words(self._packed_piece)
-        self.after_space = Words(self._packed_after_space)
+        self.pieces = Words(self._packed_piece, remembered)
+        self.after_space = Words(self._packed_after_space, remembered)
         names = sorted(automaton.added, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
@@ -239,17 +239,19 @@ def worker_encoder(shared: Broadcast) -> Encoder:
     key = shared._jbroadcast.id() if getattr(shared, "_jbroadcast", None) else id(shared.value)
     if key not in _WORKER:
         _WORKER.clear()
-        _WORKER[key] = Encoder(Automaton(shared.value))
+        _WORKER[key] = Encoder(Automaton(shared.value), shared.value.get("remembered", REMEMBERED_WORDS))
     return _WORKER[key]
 
 
-def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
+def share_vocabulary(spark: SparkSession, path: str | None = None, remembered: int = REMEMBERED_WORDS) -> Broadcast:
     """Broadcast a vocabulary file (about 2 MB; its size does not depend on the data).
 
+    `remembered` is the number of words in each table of a worker: more save time and take memory.
+
     `path` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return spark.sparkContext.broadcast(read_vocabulary(path))
+    return spark.sparkContext.broadcast(read_vocabulary(path) | {"remembered": remembered})
 
 
 def id_lists(packed: list[bytes]) -> pa.Array:

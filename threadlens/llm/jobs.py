@@ -38,7 +38,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and read it back: number of tokens and digests of ids and decoded text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_documents(docs, bpe.share_vocabulary(spark))
+    encoded = bpe.encode_documents(docs, bpe.share_vocabulary(spark, remembered=300_000))
     return encoded.select(
         "doc_id", "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
