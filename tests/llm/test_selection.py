@@ -132,6 +132,33 @@ def test_nearest(spark):
     assert nearest.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_scan_gives_candidates_up_early():
+    """Vectors around many centres, in over 100 lists: the nearest are found although most of the rest is not read."""
+    rnd = np.random.default_rng(4)
+    x = rnd.normal(size=(500, 48))[rnd.integers(0, 500, 60_000)] + 0.5 * rnd.normal(size=(60_000, 48))
+    index = nearest.Index(x[:20_000], float(np.linalg.norm(x, axis=1).max()), 110, k=10)
+    points = index.place(x)
+    own_list = index.order(points)[:, 0]
+    asked = np.arange(0, 60_000, 1500)
+    placed = index.place_queries(x[asked])
+    hits = read = whole = 0
+    for q, at, turns in zip(asked, placed, index.order(placed)):
+        found, bound = np.empty(0, np.int64), np.inf
+        for turn in turns[: index.probes]:
+            members = np.flatnonzero(own_list == turn)
+            keep, blocks = nearest.scan(at, nearest.column_blocks(points[members]), index.limits, 11, bound)
+            read, whole = read + blocks, whole + len(members) * len(index.limits)
+            found = np.union1d(found, members[keep[members[keep] != q]])
+            if len(found) >= 10:
+                bound = index.bounds(np.sort(x[found] @ x[q])[-10:-9], x[q : q + 1])[0]
+        score = x @ x[q]
+        score[q] = -np.inf
+        best = np.argsort(-score)[:10]
+        hits += len(set(best) & set(found[np.argsort(-score[found])[:10]]))
+    assert hits >= 0.9 * 10 * len(asked)
+    assert read < 0.5 * whole
+
+
 @pytest.mark.parametrize("article", [True, False])
 def test_page_text(spark, article):
     # Pages made up for this test: with an article, or with plain boxes that only the template tells apart.
