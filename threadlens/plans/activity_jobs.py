@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import GONE_MARKERS, STOP_WORDS, free_of, tokenize
-from threadlens.operators import activity, histories, influence, phrases, similarity, trees
+from threadlens.operators import activity, histories, influence, phrases, similarity, stores, transcripts, trees
 from threadlens.plans.models import Forum
 from threadlens.sources import tables
 from threadlens.sources.staging import WorkDir
@@ -49,6 +49,14 @@ def thread_depth_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.depth_stats(trees.ancestry(f.comments(), f.work))
 
 
+def thread_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments of every thread in reading order, each reply below what it answers."""
+    work = WorkDir(spark, "transcripts")
+    current = stores.current_comments(tables.read_comments(spark, data_dir))
+    columns = ("id", "name", "link_id", "parent_id", "created_utc", "author", "body")
+    return transcripts.transcripts(work.write(current.select(*columns), "comments"), work)
+
+
 def removal_by_community_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of deleted or removed posts and comments per community and month."""
     f = Forum.read(spark, data_dir)

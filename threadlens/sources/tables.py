@@ -28,6 +28,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(S.ARCHIVE_LINE).parquet(table_path(data_dir, "archive_threads"))
 
 
+def read_damaged_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of broken archive dumps, in the form of the archive."""
+    return spark.read.schema(S.ARCHIVE_LINE).parquet(table_path(data_dir, "damaged_threads"))
+
+
 def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
     """A JSON Lines thread dump, one thread per line, as a `record` column."""
     return spark.read.text(path).withColumnRenamed("value", "record")
