@@ -289,6 +289,26 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     return text(ids)
 
 
+def encode_checked(text: Column, vocabulary: Broadcast) -> Column:
+    """A struct of `token_ids` and `lossless`: whether the ids decode to the text. NULL counts as empty.
+
+    Ids are decoded where they are made, so neither they nor the decoded text travel a second time.
+    """
+
+    @F.arrow_udf("struct<token_ids: array<int>, lossless: boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        encoder = worker_encoder(vocabulary)
+        packed, lossless = [], []
+        for value in texts:
+            whole = value.as_py() or ""
+            ids = encoder.packed(whole)
+            packed.append(ids)
+            lossless.append(encoder.automaton.decode(np.frombuffer(ids, np.int32)) == whole.encode())
+        return pa.StructArray.from_arrays([id_lists(packed), pa.array(lossless, pa.bool_())], ["token_ids", "lossless"])
+
+    return checked(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text") -> DataFrame:
     """All columns of `docs` plus `token_ids`, `n_tokens` and `decoded` (the text read back from the ids)."""
     return (

@@ -31,7 +31,7 @@ VECTORS_PER_GROUP, QUERIES_PER_GROUP = 20_000, 5_000
 #: Columns read between two tests, and the chance that one test drops a candidate that is near enough.
 COLUMN_BLOCK, MISTAKE = 8, 0.002
 #: Sampled queries that measure how many lists a search needs.
-TRIAL_QUERIES = 500
+TRIAL_QUERIES = 200
 #: Vectors that the rotation and the centroids are fitted on.
 FIT_SAMPLE = 20_000
 
