@@ -37,9 +37,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    encoded = bpe.encode_documents(docs, bpe.share_vocabulary(spark))
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    encoded = docs.select("doc_id", "lang", "source", bpe.encode_checked(F.col("text"), bpe.share_vocabulary(spark)).alias("encoded"))
+    return encoded.select("doc_id", "lang", "source", F.size("encoded.token_ids").cast("long").alias("n_tokens"),
+                          "encoded.token_ids", "encoded.lossless")
 
 
 STAGES = [
