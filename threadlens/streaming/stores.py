@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from threadlens import schemas as S
 from threadlens.operators import stores
@@ -35,13 +35,14 @@ def _merge_latest(store: stores.KeyedStore, batch: DataFrame, batch_id: int,
     store.commit(merged, tag=tag)
 
 
-def comment_feed(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The comment fetch feed: Parquet files arriving in `source`."""
-    return (
-        spark.readStream.schema(S.FETCHED_COMMENT)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def comment_feed(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The comment fetch feed: Parquet files arriving in `source`; None takes all new files as one batch."""
+    return _reader(spark, files_per_batch).schema(S.FETCHED_COMMENT).parquet(source)
 
 
 def keep_comment_store(feed: DataFrame, store_root: str, checkpoint: str,
@@ -60,12 +61,9 @@ def keep_comment_store(feed: DataFrame, store_root: str, checkpoint: str,
     return writer.start()
 
 
-def archive_feed(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Archive dump files (JSON Lines text) arriving in `source`."""
-    return (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
-        .withColumnRenamed("value", "record")
-    )
+def archive_feed(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Archive dump files (JSON Lines text) arriving in `source`; None takes all new files as one batch."""
+    return _reader(spark, files_per_batch).text(source).withColumnRenamed("value", "record")
 
 
 def ingest_archive_stream(feed: DataFrame, store_root: str, checkpoint: str,
