@@ -1,5 +1,7 @@
 import json
 
+import pyarrow as pa
+
 from threadlens import schemas as S
 from threadlens.sources import archive
 
@@ -64,3 +66,13 @@ def test_deep_reader_agrees_with_the_standard_one():
         assert archive._load_deep(text) == json.loads(text)
     for text in ("", "[", "[1] 2", "]", '{"a" 1', "[1,,x]"):
         assert archive._load("[" * 30_000 + text) is None
+
+
+def test_few_archive_lines_are_held_at_once():
+    records = [json.dumps({"name": f"t3_{i}", "replies": [{"id": str(i)}]}) for i in range(120)] + [None, "broken"]
+    batch = pa.RecordBatch.from_arrays([pa.array(records)], names=["record"])
+    out = list(archive._post_fields(iter([batch])))
+    assert max(b.num_rows for b in out) == archive.CHUNK_LINES
+    assert [r for b in out for r in b["record"].to_pylist()] == records
+    fields = [f for b in out for f in b["fields"].to_pylist()]
+    assert json.loads(fields[7]) == {"name": "t3_7"} and fields[-2:] == [None, None]

@@ -3,7 +3,7 @@
 
 Parsing and cleaning are JVM-side (`parse_json` into a variant, one
 `try_variant_get` per target field). Only the walk of each reply tree, whose
-depth is unbounded, runs in Python: an Arrow-batched `mapInPandas` that emits
+depth is unbounded, runs in Python: an `mapInArrow` over a few lines at a time that emits
 every reply object (without its own `replies`) as JSON text with its depth.
 """
 
@@ -15,7 +15,7 @@ import sys
 from collections.abc import Iterator
 from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,14 +131,23 @@ def _load(record: str | None) -> dict | None:
     return root if isinstance(root, dict) else None
 
 
-def post_fields(record: str) -> Column:
-    """The line's own fields as JSON, without the replies below it."""
+#: Archive lines held as Python objects at once; a line can be a thread of many thousand replies.
+CHUNK_LINES = 50
 
-    @F.pandas_udf("string")
-    def fields(records: pd.Series) -> pd.Series:
-        return records.map(lambda r: None if (root := _load(r)) is None else _to_json(root))
 
-    return fields(record)
+def _few_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, CHUNK_LINES):
+            yield batch.slice(start, CHUNK_LINES)
+
+
+def _post_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line with its own fields as JSON, without the replies below it."""
+    for lines in _few_lines(batches):
+        records = lines.column("record")
+        roots = (_load(r.as_py()) for r in records)
+        fields = pa.array([None if root is None else _to_json(root) for root in roots], records.type)
+        yield pa.RecordBatch.from_arrays([records, fields], names=["record", "fields"])
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -149,8 +158,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     replies, so threads may nest to any depth. Unparsable lines get a NULL
     variant.
     """
-    v = F.try_parse_json(post_fields("record"))
-    return lines.select("record").distinct().select("record", v.alias("v")).select(
+    fields = lines.select("record").distinct().mapInArrow(_post_fields, "record string, fields string")
+    return fields.select("record", F.try_parse_json("fields").alias("v")).select(
         "record",
         "v",
         F.try_variant_get("v", "$.name", "string").alias("name"),
@@ -203,16 +212,16 @@ def _children(node: dict) -> list:
 
 
 #: Replies handed on at once.
-CHUNK_REPLIES = 10_000
+CHUNK_REPLIES = 2_000
 
 
-def _flatten_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        lines = zip(batch["name"], batch["subreddit"], batch["retrieved_on"].astype("Int64"), batch["record"])
-        found = ((*line, depth, reply) for *line, record in lines for depth, reply in _walk(record))
+def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.string(), pa.string(), pa.int64(), pa.int32(), pa.string()]
+    for lines in _few_lines(batches):
+        heads = zip(*(lines.column(c).to_pylist() for c in ("name", "subreddit", "retrieved_on")), lines.column("record"))
+        found = ((*head, depth, reply) for *head, record in heads for depth, reply in _walk(record.as_py()))
         while rows := list(islice(found, CHUNK_REPLIES)):
-            chunk = pd.DataFrame(rows, columns=REPLY_SCHEMA.names)
-            yield chunk.astype({"retrieved_on": "Int64"})
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=REPLY_SCHEMA.names)
 
 
 def replies(threads: DataFrame) -> DataFrame:
@@ -221,7 +230,7 @@ def replies(threads: DataFrame) -> DataFrame:
     Each thread line is walked by one task (a line cannot be split); lines
     come hash-partitioned by name from `newest_per_post`.
     """
-    flat = threads.select("record", "name", "subreddit", "retrieved_on").mapInPandas(_flatten_batches, REPLY_SCHEMA)
+    flat = threads.select("record", "name", "subreddit", "retrieved_on").mapInArrow(_flatten_batches, REPLY_SCHEMA)
     return flat.select("post_name", "subreddit", "retrieved_on", "depth", F.parse_json("reply").alias("v"))
 
 
