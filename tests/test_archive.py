@@ -69,6 +69,7 @@ def test_deep_reader_agrees_with_the_standard_one():
 
 
 def test_few_archive_lines_are_held_at_once():
+    # Made up for this test; the last two lines hold no thread on purpose.
     records = [json.dumps({"name": f"t3_{i}", "replies": [{"id": str(i)}]}) for i in range(120)] + [None, "broken"]
     batch = pa.RecordBatch.from_arrays([pa.array(records)], names=["record"])
     out = list(archive._post_fields(iter([batch])))
