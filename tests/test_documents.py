@@ -71,3 +71,22 @@ def test_term_counts_sum_to_document_length(spark):
     want = expected(posts, comments)
     got = {r["thread"]: r["n"] for r in terms.join(corpus, "thread", "left_semi").collect()}
     assert got == {t: len(w) for t, w in want.items() if w}
+
+
+def test_words_of_large_threads_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(documents, "PIECES_PER_SHARE", 6)
+    posts, comments = make_threads(5)
+    p = spark.createDataFrame(posts, "id string, title string, selftext string")
+    c = spark.createDataFrame(comments, "id string, submission_id string, ts long, body string") \
+        .select("id", "submission_id", F.timestamp_seconds("ts").alias("created_at_utc"), "body")
+    units, _ = documents.thread_units(p, c)
+    assert units.agg(F.max("shares")).first()[0] > 3
+    counted = tfidf.document_terms(units, "thread")
+    # Documents and words are shuffled once, before there is a row per word.
+    assert counted._jdf.queryExecution().executedPlan().toString().split("Generate explode(concat")[0].count("Exchange") == 0
+    terms, corpus = (x.collect() for x in tfidf.terms_and_corpus(counted, "thread"))
+    want = expected(posts, comments)
+    assert sorted(r["thread"] for r in corpus) == sorted(want)
+    assert {(r["thread"], r["word"]): r["occurrences"] for r in terms} == {
+        (t, w): words.count(w) for t, words in want.items() for w in words}
+    assert all(r["words_in_doc"] == len(want[r["thread"]]) for r in terms)
