@@ -1,5 +1,6 @@
 """Piece-wise tokenizing of threads against tokenizing the whole document string."""
 
+import math
 import random
 import re
 
@@ -90,3 +91,13 @@ def test_words_of_large_threads_are_dealt_to_several_tasks(spark, monkeypatch):
     assert {(r["thread"], r["word"]): r["occurrences"] for r in terms} == {
         (t, w): words.count(w) for t, words in want.items() for w in words}
     assert all(r["words_in_doc"] == len(want[r["thread"]]) for r in terms)
+
+
+def test_texts_of_one_id_are_one_document(spark):
+    texts = [(1, "ab " * 20), (1, "cd " * 20), (2, "ab " * 40), (3, "1 2 3"), (None, "ab " * 40), (4, "[removed] ab")]
+    rows = tfidf.tfidf(spark.createDataFrame(texts, "doc_id int, text string"), "doc_id", "text")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "(doc_id" not in "".join(line for line in plan.splitlines() if "Join" in line)  # lengths need no join
+    got = {(r["doc_id"], r["word"]): (r["tf"], r["docs_with_word"], round(r["idf"], 9)) for r in rows.collect()}
+    assert got == {(1, "ab"): (0.5, 2, round(math.log(4 / 2), 9)), (1, "cd"): (0.5, 1, round(math.log(4), 9)),
+                   (2, "ab"): (1.0, 2, round(math.log(4 / 2), 9))}
