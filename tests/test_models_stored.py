@@ -2,6 +2,8 @@
 
 from tests.fixtures import golden
 from threadlens.plans import build
+from threadlens.plans.models import Forum
+from threadlens.sources.staging import WorkDir
 
 
 def test_models_are_stored_with_descriptions(spark, tmp_path):
@@ -23,3 +25,11 @@ def test_models_are_stored_with_descriptions(spark, tmp_path):
     report = {r.node: (r.kind, r.rows) for r in build.build_all(spark, str(tmp_path)).collect()}
     assert report["base_submissions"] == ("view", 8) and report["scored_submissions"] == ("table", 8)
     assert report["unique_submission_id"] == ("test", 0) and len(report) == 10
+
+
+def test_current_stores_are_written_once(spark, tmp_path):
+    forum = Forum(*golden(spark)).staged(WorkDir(spark, "models", str(tmp_path)))
+    build.store_base_views(forum)
+    build.store_core_tables(forum)
+    stored = [p.name.rsplit("-", 1)[0] for p in [*tmp_path.iterdir(), *(tmp_path / "models").iterdir()]]
+    assert stored.count("post_store") == stored.count("comment_store") == 1

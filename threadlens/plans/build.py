@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import base, checks, vocabulary
+from threadlens.operators import base, checks, stores, vocabulary
 from threadlens.operators.stores import publish_table
 from threadlens.plans.models import Forum
 
@@ -85,8 +85,8 @@ def store_view(spark: SparkSession, name: str, columns: dict[str, str], table: s
 def store_base_views(f: Forum) -> tuple[DataFrame, DataFrame]:
     """The current stores as tables, and the two base relations as views over them."""
     spark, location = f.post_history.sparkSession, f.work.table("models")
-    publish_table(f.posts(), "post_store", location)
-    publish_table(f.comments(), "comment_store", location)
+    f.keep("post_store", publish_table(stores.current_posts(f.post_history), "post_store", location))
+    f.keep("comment_store", publish_table(stores.current_comments(f.comment_history), "comment_store", location))
     return (store_view(spark, "base_submissions", base.post_columns(f.origin), "post_store"),
             store_view(spark, "base_comments", base.comment_columns(f.origin), "comment_store"))
 
