@@ -325,9 +325,8 @@ def toxicity_score(text: Column, model: Broadcast) -> Column:
         if len(margins) > REMEMBERED:
             margins.clear()
         best = []
-        texts = texts.to_pylist()
-        for at in range(0, len(texts), 500):
-            found = [strings_of(t or "") for t in texts[at : at + 500]]
+        for at in range(0, len(texts), 500):  # only so many texts are Python strings at a time
+            found = [strings_of(t or "") for t in texts.slice(at, 500).to_pylist()]
             new = list(set().union(*found).difference(margins))
             margins.update(zip(new, machine.margins(new).tolist()))
             best += [_two_largest(map(margins.__getitem__, strings)) for strings in found]
