@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -56,6 +57,15 @@ def test_documents_are_packed_whole(spark):
     assert len(sequences) <= sum(r.length for r in rows) / 512 * 1.02 + 1
 
 
+def test_words_are_encoded_without_offsets():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = pp.WordEncoder(f.read())
+    library = encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=library.encode_batch_fast)
+    for text in ("Some words, don't", "some " + "long" * 30 + " words", "long" * 30 + ". Some words"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark):
     none = pp.cut_documents(spark.createDataFrame([], SCHEMA), pp.share_tokenizer(spark))
     assert pp.place_pieces(none).collect() == []

@@ -203,10 +203,14 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        """Ids alone, without the offsets that `encode` looks for as well."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, chunks: list[str]) -> dict[str, bytes]:
         """Ids of chunks not met before. Plain words are encoded as one text, which is cut where words end."""
         plain = [c for c in chunks if c.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self._ids([" ".join(plain)])[0], "<u4")
         ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
         if len(ends) == len(plain):
             packed = ids.tobytes()
@@ -214,14 +218,13 @@ class WordEncoder:
         else:  # a letter that the tokenizer takes apart ends a word too
             learnt = {}
         others = [c for c in chunks if c not in learnt]
-        found = self.tokenizer.encode_batch(others, add_special_tokens=False)
-        return learnt | {chunk: np.array(e.ids, "<u4").tobytes() for chunk, e in zip(others, found)}
+        return learnt | {chunk: np.array(ids, "<u4").tobytes() for chunk, ids in zip(others, self._ids(others))}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         chunks = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         known = self.known
-        new = {chunk for chunk in chunks if chunk not in known}
+        new = set(chunks).difference(known)
         if new:
             if len(known) > REMEMBERED:
                 known.clear()
@@ -235,7 +238,8 @@ class WordEncoder:
             part = lambda c: known[c] if c in known else learnt[c]
             learnt.update((c, part(c[:-1]) + part(c[-1])) for c in marked)
             known.update((c, learnt[c]) for c in marked if len(c) <= 64)
-            return b"".join([known[c] if c in known else learnt[c] for c in chunks])
+            if any(len(c) > 64 for c in new):
+                return b"".join([known[c] if c in known else learnt[c] for c in chunks])
         return b"".join(map(known.__getitem__, chunks))
 
 
