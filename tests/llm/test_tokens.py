@@ -2,6 +2,8 @@
 
 import os
 import random
+import weakref
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -35,6 +37,15 @@ def test_documents_round_trip(spark):
     assert bpe.encode_documents(docs.limit(0), bpe.share_vocabulary(spark)).count() == 0
 
 
+def test_word_tables_go_with_the_vocabulary():
+    shared = SimpleNamespace(value=bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    encoder = bpe.worker_encoder(shared)
+    assert bpe.worker_encoder(shared) is encoder and encoder.packed("some words")
+    left = weakref.ref(encoder)
+    del encoder, shared.value
+    assert left() is None
+
+
 def test_packing_loses_nothing(spark, library):
     ranks = packing.share_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")

@@ -21,6 +21,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -167,13 +168,13 @@ class Words(dict):
 
     def __init__(self, encode, most: int):
         super().__init__()
-        self.encode, self.most = encode, most
+        self.encode, self.most = WeakMethod(encode), most  # so an encoder and its tables go at once
         self.before: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         ids = self.before.get(word)
         if ids is None:
-            ids = self.encode(word)
+            ids = self.encode()(word)
         if len(word) <= 64:
             if len(self) >= self.most:
                 self.before = dict(self)
@@ -231,16 +232,15 @@ def load_encoder(path: str) -> Encoder:
     return Encoder(Automaton(read_vocabulary(path)))
 
 
-_WORKER: dict[int, Encoder] = {}
-
-
 def worker_encoder(shared: Broadcast) -> Encoder:
-    """This Python worker's encoder for a broadcast vocabulary, built on first use."""
-    key = shared._jbroadcast.id() if getattr(shared, "_jbroadcast", None) else id(shared.value)
-    if key not in _WORKER:
-        _WORKER.clear()
-        _WORKER[key] = Encoder(Automaton(shared.value), shared.value.get("remembered", REMEMBERED_WORDS))
-    return _WORKER[key]
+    """This Python worker's encoder for a broadcast vocabulary, built on first use.
+
+    It is kept with the vocabulary, so it goes with it once the worker has tasks that don't use it.
+    """
+    vocabulary = shared.value
+    if "encoder" not in vocabulary:
+        vocabulary["encoder"] = Encoder(Automaton(vocabulary), vocabulary.get("remembered", REMEMBERED_WORDS))
+    return vocabulary["encoder"]
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None, remembered: int = REMEMBERED_WORDS) -> Broadcast:
