@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,15 @@ def probabilities(model, texts):
     return model.probability(best[:, 0], best[:, 1])
 
 
+def test_toxicity_remembers_few_strings_within_one_batch(monkeypatch):
+    monkeypatch.setattr(toxicity, "REMEMBERED", 1_000)
+    model = toxicity.Model(np.ones(toxicity._CODES**3, np.float32), 0.0)
+    texts = [f"first{i} second{i} third{i}" for i in range(4_000)]
+    scores = model.scores(pa.array(texts)).to_pylist()
+    assert len(model.known) <= 1_000 + 3 * toxicity.TEXTS_AT_ONCE
+    assert scores[::500] == pytest.approx([model.scores(pa.array([t]))[0].as_py() for t in texts[::500]])
+
+
 def test_toxicity_of_insults_written_apart():
     texts, labels = invented_labelled_texts()
     model = toxicity.fit([" ".join(words) for words in texts], labels)

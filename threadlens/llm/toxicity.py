@@ -37,8 +37,10 @@ PART, APART = 4, (4, 12)
 _NO_LETTER = re.compile(r"[^\w\n]+|_+")
 #: Log-likelihood ratio from which on a piece or string tells toxic documents from others: one in a million by chance.
 LEAST_EVIDENCE = 24
-#: Strings whose margin a worker remembers.
-REMEMBERED = 500_000
+#: Strings whose margin a worker remembers, about 200 bytes each.
+REMEMBERED = 200_000
+#: Texts that are Python strings at a time.
+TEXTS_AT_ONCE = 500
 
 
 def strings_of(text: str) -> set[str]:
@@ -122,6 +124,19 @@ class Model:
         a, b, c = self.calibration
         return 1 / (1 + np.exp(-np.clip(a * first + b * second + c, -500, 500)))
 
+    def scores(self, texts: pa.Array) -> pa.Array:
+        """Probability of each text, from its two most toxic strings."""
+        best = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            found = [strings_of(t or "") for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
+            new = list(set().union(*found).difference(self.known))
+            self.known.update(zip(new, self.margins(new).tolist()))
+            best += [_two_largest(map(self.known.__getitem__, strings)) for strings in found]
+        pairs = np.array(best, float).reshape(-1, 2)
+        return pa.array(self.probability(pairs[:, 0], pairs[:, 1]))
+
 
 class _Landmarks:
     """Landmark strings as kernel features, kept for the subsequences that occur in them."""
@@ -320,17 +335,6 @@ def toxicity_score(text: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        machine = model.value
-        margins = machine.known
-        if len(margins) > REMEMBERED:
-            margins.clear()
-        best = []
-        for at in range(0, len(texts), 500):  # only so many texts are Python strings at a time
-            found = [strings_of(t or "") for t in texts.slice(at, 500).to_pylist()]
-            new = list(set().union(*found).difference(margins))
-            margins.update(zip(new, machine.margins(new).tolist()))
-            best += [_two_largest(map(margins.__getitem__, strings)) for strings in found]
-        pairs = np.array(best, float).reshape(-1, 2)
-        return pa.array(machine.probability(pairs[:, 0], pairs[:, 1]))
+        return model.value.scores(texts)
 
     return score(text)
